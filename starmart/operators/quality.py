@@ -114,21 +114,28 @@ def key_coverage(facts: Mapping[str, DataFrame], dim: DataFrame, key: str, prefi
 def approx_key_coverage(
     facts: Mapping[str, DataFrame],
     dims: Mapping[str, DataFrame],
-    rsd: float = 0.01,
+    lg_k: int = 16,
 ) -> DataFrame:
     """Estimated distinct keys of every (entity, fact) pair beside exact dimension sizes.
 
     ``dims`` maps an entity name to its dimension, whose key is ``<entity>_sk``.
-    Each fact is scanned once: HyperLogLog++ sketches for all its keys are
-    merged across tasks, so no raw key is shuffled.
+    Each fact is scanned once: HyperLogLog sketches with 2**lg_k buckets
+    (relative standard error about 1.04 / 2**(lg_k / 2), 0.4% for the default)
+    are built per task and merged, so no raw key is shuffled. Rows are labelled
+    ``<entity>_coverage_<fact>``; columns check_type, fact_estimate, dim_count.
     """
-    rows = []
-    for tag, fact in facts.items():
-        est = fact.agg(*[F.approx_count_distinct(f"{ent}_sk", rsd).alias(ent) for ent in dims])
-        for ent, dim in dims.items():
-            estimate = est.select(F.col(ent).cast("double").alias("fact_estimate"))
-            rows.append(labelled(one_row(estimate, row_count(dim, "dim_count")), f"{ent}_coverage_{tag}"))
-    return reduce(DataFrame.unionByName, rows)
+    frames = [
+        fact.agg(
+            *[F.hll_sketch_estimate(F.hll_sketch_agg(f"{ent}_sk", lg_k)).alias(f"_est_{ent}_{tag}") for ent in dims]
+        )
+        for tag, fact in facts.items()
+    ]
+    frames += [row_count(dim, f"_dim_{ent}") for ent, dim in dims.items()]
+    pairs = [(ent, tag) for tag in facts for ent in dims]
+    args = ", ".join(
+        f"'{ent}_coverage_{tag}', CAST(_est_{ent}_{tag} AS DOUBLE), _dim_{ent}" for ent, tag in pairs
+    )
+    return one_row(*frames).selectExpr(f"stack({len(pairs)}, {args}) AS (check_type, fact_estimate, dim_count)")
 
 
 def orphan_keys(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:

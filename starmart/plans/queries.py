@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, gold
+from starmart.plans import checks, gold, report
 from starmart.plans.star import session_star
 from starmart.sources.tables import load_sources
 
@@ -249,3 +249,13 @@ def dq_belief_parity(spark: SparkSession, sources_dir: str) -> DataFrame:
 def dq_rec_parity(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Recommendation source rows beside the rows of fact_recommendation."""
     return checks.dq_rec_parity(session_star(spark, sources_dir), load_sources(spark, sources_dir))
+
+
+def quality_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Every single-number quality check in one table with pass flags."""
+    return report.quality_report(session_star(spark, sources_dir), load_sources(spark, sources_dir))
+
+
+def approx_key_coverage(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Estimated distinct keys per fact and entity beside exact dimension sizes."""
+    return report.estimated_key_coverage(session_star(spark, sources_dir))
