@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, gold, report
+from starmart.plans import checks, gold, jobs, report
 from starmart.plans.star import session_star
+from starmart.session import new_work_dir
+from starmart.sources import store
 from starmart.sources.tables import load_sources
 
 
@@ -259,3 +261,31 @@ def quality_report(spark: SparkSession, sources_dir: str) -> DataFrame:
 def approx_key_coverage(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Estimated distinct keys per fact and entity beside exact dimension sizes."""
     return report.estimated_key_coverage(session_star(spark, sources_dir))
+
+
+def star_schema_build(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Store the star schema of the sources in a fresh warehouse folder; rows per table."""
+    return jobs.store_star_schema_run(spark, load_sources(spark, sources_dir), new_work_dir(spark, "warehouse"))
+
+
+def gold_publish(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Store the nine gold datasets in a fresh warehouse folder; rows per table."""
+    return jobs.publish_gold(spark, session_star(spark, sources_dir), new_work_dir(spark, "warehouse"))
+
+
+def warehouse_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rebuild and publish the whole warehouse in a fresh folder; rows per table."""
+    return jobs.refresh(spark, load_sources(spark, sources_dir), new_work_dir(spark, "warehouse"))
+
+
+def table_replace(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Store the movie catalog as a table, replacing its contents, and read it back."""
+    root = new_work_dir(spark, "tables")
+    store.replace_table(load_sources(spark, sources_dir).movies, root, "movies")
+    return store.read_table(spark, root, "movies")
+
+
+def sql_over_views(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Register sources, star schema and gold datasets as views; row count of each through SQL."""
+    names = jobs.register_warehouse(spark, load_sources(spark, sources_dir), session_star(spark, sources_dir))
+    return jobs.catalog_summary(spark, names)
