@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, gold, jobs, report
+from starmart.plans import checks, gold, jobs, recommender, report
 from starmart.plans.star import session_star
 from starmart.session import new_work_dir
 from starmart.sources import store
@@ -289,3 +289,8 @@ def sql_over_views(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Register sources, star schema and gold datasets as views; row count of each through SQL."""
     names = jobs.register_warehouse(spark, load_sources(spark, sources_dir), session_star(spark, sources_dir))
     return jobs.catalog_summary(spark, names)
+
+
+def recommender_retrain(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Retrain a collaborative-filtering recommender and score it beside the system's predictions."""
+    return recommender.retrain_and_score(session_star(spark, sources_dir))
