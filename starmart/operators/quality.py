@@ -147,7 +147,11 @@ def orphan_keys(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFra
     row per distinct key with its row count, so the anti join moves one row
     per key rather than one per fact row.
     """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return orphans_from_key_rows(fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), dim, key, name)
+
+
+def orphans_from_key_rows(per_key: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
+    """``orphan_keys`` given the fact's rows per key value (columns ``key``, ``_rows``)."""
     dim_keys = dim.select(key).where(F.col(key).isNotNull())
     unmatched = per_key.where(F.col(key).isNotNull()).join(dim_keys, key, "left_anti").agg(F.sum("_rows").alias("_unmatched"))
     total = per_key.agg(F.sum("_rows").alias("_total"))

@@ -1,9 +1,10 @@
 """The quality report: every single-number check of the star schema in one table.
 
-Instead of running each check as its own query, the report reads each table
-once for all of its row-level counts (NULLs, ranges, rules, row count) and
-runs one grouped pass per key that needs grouping (repeated ids, repeated
-grains, distinct keys). The results are collected into one wide row and
+Instead of running each check as its own query, the report makes one grouped
+pass over each dimension and fact (GROUPING SETS: the empty set for row-level
+counts such as NULLs, ranges, rules and rows, plus one set per key or grain
+for repeated values and distinct keys; see ``operators.profile``). The orphan
+checks reuse the rating fact's rows per key from that same pass. The results are collected into one wide row and
 unpivoted into ``(check_name, metric, observed, passed)``.
 
 Pass rules: duplicate, NULL, range, rule and orphan counts pass when 0; both
@@ -16,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.profile import grouped_profile, key_rows, profile, summarize
 from starmart.operators.quality import (
     approx_key_coverage,
     distinct_count,
-    duplicate_keys,
     one_row,
-    orphan_keys,
+    orphans_from_key_rows,
     out_of_domain,
     out_of_range,
     row_count,
@@ -31,77 +32,91 @@ from starmart.plans.star import StarSchema
 from starmart.sources.tables import RawSources
 
 
-def _nulls(prefix: str, cols: dict[str, str]) -> list[Column]:
-    return [F.count_if(F.col(c).isNull()).alias(f"{prefix}_{out}") for out, c in cols.items()]
+def _nulls(prefix: str, cols: dict[str, str]) -> dict[str, Column]:
+    return {f"{prefix}_{out}": F.count_if(F.col(c).isNull()) for out, c in cols.items()}
 
 
 _FK = {"null_user_sk": "user_sk", "null_movie_sk": "movie_sk", "null_date_sk": "date_sk"}
 _FACT_TAGS = (("rating", "fact_user_rating"), ("belief", "fact_belief"), ("recommendation", "fact_recommendation"))
 _ENTITIES = (("user", "dim_user", "users"), ("movie", "dim_movie", "movies"), ("date", "dim_date", "dates"))
+_GRAIN_TIME = {"rating": "rating_timestamp", "belief": "belief_timestamp", "recommendation": "recommendation_timestamp"}
+
+
+def _dimension_profile(dim: DataFrame, ent: str, natural: str) -> DataFrame:
+    """Rows, NULL counts and repeated natural ids and keys of a dimension, in one grouped pass."""
+    nulls = {"movie": {"null_movieId": "movieId", "null_movie_sk": "movie_sk", "null_title": "title"},
+             "user": {"null_userId": "userId", "null_user_sk": "user_sk"},
+             "date": {"null_date_sk": "date_sk", "null_full_date": "full_date"}}[ent]
+    repeated = {f"{ent}_dup_{'date' if ent == 'date' else 'id'}": [natural], f"{ent}_dup_sk": [f"{ent}_sk"]}
+    return profile(dim, repeated=repeated, row_counts=_nulls(ent, nulls), rows_name=f"{ent}_rows")
+
+
+def _fact_profile(fact: DataFrame, tag: str, row_counts: dict[str, Column]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Rows, row-level counts, distinct keys and repeated grains of a fact, in one grouped pass.
+
+    Returns the one-row summary, the grouped profile and its grouping columns
+    (the grouped profile also gives rows per key for the orphan checks).
+    """
+    distinct = {f"cov_{ent}_{tag}": f"{ent}_sk" for ent, _, _ in _ENTITIES}
+    repeated = {f"{tag}_dup_grain": ["user_sk", "movie_sk", _GRAIN_TIME[tag]]}
+    sets = {**{n: [c] for n, c in distinct.items()}, **repeated}
+    cols = ["user_sk", "movie_sk", "date_sk", _GRAIN_TIME[tag]]
+    grouped = grouped_profile(fact, sets, row_counts)
+    summary = summarize(grouped, cols, distinct, repeated, list(row_counts), f"{tag}_rows")
+    return summary, grouped, cols
 
 
 def _wide_row(star: StarSchema, src: RawSources) -> DataFrame:
+    rating, rating_groups, rating_cols = _fact_profile(
+        star.fact_user_rating,
+        "rating",
+        {
+            **_nulls("rating", _FK),
+            "rating_loose": F.count_if(out_of_range("rating", *LOOSE_RANGE)),
+            "rating_star": F.count_if(out_of_range("rating", *STAR_RANGE)),
+        },
+    )
+    belief, _, _ = _fact_profile(
+        star.fact_belief,
+        "belief",
+        {
+            **_nulls("belief", _FK),
+            **_nulls(
+                "belief",
+                {"null_user_predict_rating": "user_predict_rating", "null_system_predict_rating": "system_predict_rating"},
+            ),
+            "belief_user_range": F.count_if(out_of_range("user_predict_rating", *STAR_RANGE)),
+            "belief_system_range": F.count_if(out_of_range("system_predict_rating", *STAR_RANGE)),
+            "belief_seen_invalid": F.count_if(out_of_domain("is_seen", SEEN_CODES)),
+        },
+    )
+    recommendation, _, _ = _fact_profile(
+        star.fact_recommendation,
+        "recommendation",
+        {
+            **_nulls("recommendation", _FK),
+            "recommendation_loose": F.count_if(out_of_range("predicted_rating", *LOOSE_RANGE)),
+            "recommendation_star": F.count_if(out_of_range("predicted_rating", *STAR_RANGE)),
+        },
+    )
     frames = [
-        # dimensions: one pass each for counts, one grouped pass per key
-        star.dim_movie.agg(
-            F.count(F.lit(1)).alias("movie_rows"),
-            *_nulls("movie", {"null_movieId": "movieId", "null_movie_sk": "movie_sk", "null_title": "title"}),
-        ),
-        duplicate_keys(star.dim_movie, ["movieId"], name="movie_dup_id"),
-        duplicate_keys(star.dim_movie, ["movie_sk"], name="movie_dup_sk"),
+        _dimension_profile(star.dim_movie, "movie", "movieId"),
+        _dimension_profile(star.dim_user, "user", "userId"),
+        _dimension_profile(star.dim_date, "date", "full_date"),
         distinct_count(src.movies, "movieId", "movie_raw_distinct"),
-        star.dim_user.agg(
-            F.count(F.lit(1)).alias("user_rows"), *_nulls("user", {"null_userId": "userId", "null_user_sk": "user_sk"})
-        ),
-        duplicate_keys(star.dim_user, ["userId"], name="user_dup_id"),
-        duplicate_keys(star.dim_user, ["user_sk"], name="user_dup_sk"),
         distinct_count(_user_ids(src), "userId", "user_raw_distinct"),
-        star.dim_date.agg(
-            F.count(F.lit(1)).alias("date_rows"), *_nulls("date", {"null_date_sk": "date_sk", "null_full_date": "full_date"})
-        ),
-        duplicate_keys(star.dim_date, ["full_date"], name="date_dup_date"),
-        duplicate_keys(star.dim_date, ["date_sk"], name="date_dup_sk"),
         distinct_count(_observed_dates(src), "full_date", "date_raw_distinct"),
-        # facts: one pass each for every row-level count
-        star.fact_user_rating.agg(
-            F.count(F.lit(1)).alias("rating_rows"),
-            *_nulls("rating", _FK),
-            F.count_if(out_of_range("rating", *LOOSE_RANGE)).alias("rating_loose"),
-            F.count_if(out_of_range("rating", *STAR_RANGE)).alias("rating_star"),
-        ),
+        rating,
+        belief,
+        recommendation,
         row_count(src.rating_history, "rating_raw_history"),
         row_count(src.additional_ratings, "rating_raw_additional"),
-        duplicate_keys(star.fact_user_rating, ["user_sk", "movie_sk", "rating_timestamp"], name="rating_dup_grain"),
-        star.fact_belief.agg(
-            F.count(F.lit(1)).alias("belief_rows"),
-            *_nulls("belief", _FK),
-            *_nulls(
-                "belief",
-                {"null_user_predict_rating": "user_predict_rating", "null_system_predict_rating": "system_predict_rating"},
-            ),
-            F.count_if(out_of_range("user_predict_rating", *STAR_RANGE)).alias("belief_user_range"),
-            F.count_if(out_of_range("system_predict_rating", *STAR_RANGE)).alias("belief_system_range"),
-            F.count_if(out_of_domain("is_seen", SEEN_CODES)).alias("belief_seen_invalid"),
-        ),
         row_count(src.beliefs, "belief_raw"),
-        duplicate_keys(star.fact_belief, ["user_sk", "movie_sk", "belief_timestamp"], name="belief_dup_grain"),
-        star.fact_recommendation.agg(
-            F.count(F.lit(1)).alias("recommendation_rows"),
-            *_nulls("recommendation", _FK),
-            F.count_if(out_of_range("predicted_rating", *LOOSE_RANGE)).alias("recommendation_loose"),
-            F.count_if(out_of_range("predicted_rating", *STAR_RANGE)).alias("recommendation_star"),
-        ),
         row_count(src.recommendations, "recommendation_raw"),
-        duplicate_keys(
-            star.fact_recommendation, ["user_sk", "movie_sk", "recommendation_timestamp"], name="recommendation_dup_grain"
-        ),
-        orphan_keys(star.fact_user_rating, star.dim_user, "user_sk", "orphan_users"),
-        orphan_keys(star.fact_user_rating, star.dim_movie, "movie_sk", "orphan_movies"),
-        orphan_keys(star.fact_user_rating, star.dim_date, "date_sk", "orphan_dates"),
     ]
-    for ent, _, _ in _ENTITIES:
-        for tag, fact in _FACT_TAGS:
-            frames.append(distinct_count(getattr(star, fact), f"{ent}_sk", f"cov_{ent}_{tag}"))
+    for ent, dim, _ in _ENTITIES:
+        per_key = key_rows(rating_groups, rating_cols, f"{ent}_sk")
+        frames.append(orphans_from_key_rows(per_key, getattr(star, dim), f"{ent}_sk", f"orphan_{ent}s"))
     return one_row(*frames)
 
 

@@ -58,27 +58,37 @@ def test_user_kpis_equal_the_fanned_out_join(spark):
     assert fixed[2].total_ratings == 1 and fixed[2].std_rating is None
 
 
+def _expected_report(star, src):
+    """Every report number, recomputed check by check."""
+    import inspect
+
+    expected = {}
+    names = [n for n in dir(checks) if n.startswith("dq_")]
+    skip = {"dq_rating_sources", "dq_belief_seen_values", "dq_belief_certainty_values", "dq_rating_bad_values",
+            "dq_belief_histogram", "dq_rec_histogram", "dq_rating_monthly", "dq_rec_monthly"}
+    for name in sorted(set(names) - skip):
+        fn = getattr(checks, name)
+        args = (star, src) if len(inspect.signature(fn).parameters) == 2 else (star,)
+        rows = fn(*args).collect()
+        for row in rows:
+            d = row.asDict()
+            label = d.pop("check_type", None)
+            values = list(d.items())
+            if name.endswith("_parity"):
+                ok = values[0][1] == values[1][1]
+            elif name.endswith("_coverage"):
+                ok = values[0][1] <= values[1][1]
+            for metric, value in values:
+                key = f"{label}.{metric}" if len(rows) > 1 else metric
+                if not (name.endswith("_parity") or name.endswith("_coverage")):
+                    ok = value == 0
+                expected[(name, key)] = (value, ok)
+    return expected
+
+
 def test_quality_report_equals_individual_checks(spark, tiny_dir):
     star = q.session_star(spark, tiny_dir)
     src = load_sources(spark, tiny_dir)
     report = {(r.check_name, r.metric): (r.observed, r.passed) for r in quality_report(star, src).collect()}
-    single = {
-        "dq_movie_nulls": checks.dq_movie_nulls(star),
-        "dq_rating_null_fks": checks.dq_rating_null_fks(star),
-        "dq_rating_dup_grain": checks.dq_rating_dup_grain(star),
-        "dq_orphan_movies": checks.dq_orphan_movies(star),
-        "dq_rec_range": checks.dq_rec_range(star),
-    }
-    for name, df in single.items():
-        row = df.collect()[0].asDict()
-        row.pop("check_type", None)
-        for metric, value in row.items():
-            assert report[(name, metric)][0] == value
-            assert report[(name, metric)][1] == (value == 0)
-    parity = checks.dq_belief_parity(star, src).collect()[0]
-    assert report[("dq_belief_parity", "raw_count")] == (parity.raw_count, parity.raw_count == parity.fact_count)
-    for row in checks.dq_user_coverage(star).collect():
-        assert report[("dq_user_coverage", f"{row.check_type}.fact_users")] == (row.fact_users, row.fact_users <= row.dim_users)
-    rules = {r.check_type: r.issues for r in checks.dq_belief_rules(star).collect()}
-    assert report[("dq_belief_rules", "IS_SEEN_INVALID.issues")][0] == rules["IS_SEEN_INVALID"]
+    assert report == _expected_report(star, src)
     assert len(report) == 67
