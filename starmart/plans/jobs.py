@@ -26,7 +26,17 @@ from pyspark.sql import types as T
 
 from starmart.plans import gold
 from starmart.plans.report import quality_report
-from starmart.plans.star import DIMENSIONS, FACTS, Dimensions, StarSchema, build_dimensions, build_facts
+from starmart.plans.star import (
+    DIMENSIONS,
+    FACTS,
+    Dimensions,
+    StarSchema,
+    build_dim_date,
+    build_dim_movie,
+    build_dim_user,
+    build_facts,
+)
+from starmart.session import run_jobs
 from starmart.sources.store import append_record, register, write_version
 from starmart.sources.tables import RawSources
 
@@ -72,7 +82,7 @@ class Run:
     def finished(self) -> dict[str, tuple[str, int]]:
         """Finished tables of this run: name -> (path, rows)."""
         try:
-            log = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.folder}/progress")
+            log = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.folder}/progress/*")
             rows = log.select("table_name", "path", "row_count").collect()
         except Exception as exc:
             if _missing(exc):
@@ -83,7 +93,8 @@ class Run:
     def store(self, name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{self.folder}/{name}/attempt={uuid.uuid4().hex[:12]}"
         rows = write_version(df, path)
-        append_record(self.spark, f"{self.folder}/progress", [(name, path, rows, _now())], PROGRESS_SCHEMA)
+        # one log folder per table: concurrent appends to a single folder are not safe
+        append_record(self.spark, f"{self.folder}/progress/{name}", [(name, path, rows, _now())], PROGRESS_SCHEMA)
         return path, rows
 
 
@@ -112,22 +123,23 @@ def refresh(
     run = Run(spark, root, run_id or (_now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]))
     done = run.finished()
 
-    def ensure(name: str, build: Callable[[], DataFrame]) -> None:
-        if name not in done:
-            done[name] = run.store(name, build())
+    def ensure_all(builders: dict[str, Callable[[], DataFrame]]) -> None:
+        todo = {name: build for name, build in builders.items() if name not in done}
+
+        def store(name: str, build: Callable[[], DataFrame]):
+            result = run.store(name, build())
             if on_table_written is not None:
                 on_table_written(name)
+            return result
 
-    dims_lazy: Dimensions | None = None
-
-    def dim(name: str) -> DataFrame:
-        nonlocal dims_lazy
-        if dims_lazy is None:
-            dims_lazy = build_dimensions(src)
-        return getattr(dims_lazy, name)
+        done.update(run_jobs({name: (lambda name=name, build=build: store(name, build)) for name, build in todo.items()}))
 
-    for name in DIMENSIONS:
-        ensure(name, lambda name=name: dim(name))
+    dim_builders = {
+        "dim_movie": lambda: build_dim_movie(src.movies),
+        "dim_user": lambda: build_dim_user(src),
+        "dim_date": lambda: build_dim_date(src),
+    }
+    ensure_all(dim_builders)
     stored_dims = _stored(spark, done, DIMENSIONS)
     dims = Dimensions(
         stored_dims["dim_movie"],
@@ -137,17 +149,15 @@ def refresh(
         user_rows=done["dim_user"][1],
     )
     facts = build_facts(src, dims)
-    for name in FACTS:
-        ensure(name, lambda name=name: facts[name])
+    ensure_all({name: (lambda name=name: facts[name]) for name in FACTS})
     star = StarSchema(**stored_dims, **_stored(spark, done, FACTS))
 
-    ensure("dq_report", lambda: quality_report(star, src))
+    ensure_all({"dq_report": lambda: quality_report(star, src)})
     if gate:
         failed = spark.read.parquet(done["dq_report"][0]).where(~F.col("passed")).limit(1).count()
         if failed:
             raise QualityGateError(f"quality report of run {run.run_id} has failing checks; nothing published")
-    for name, builder in gold.GOLD_BUILDERS.items():
-        ensure(name, lambda builder=builder: builder(star))
+    ensure_all({name: (lambda builder=builder: builder(star)) for name, builder in gold.GOLD_BUILDERS.items()})
 
     append_record(spark, f"{root.rstrip('/')}/published", [(run.run_id, _now())], PUBLISHED_SCHEMA)
     return spark.createDataFrame([(n, done[n][1]) for n in WAREHOUSE_TABLES], COUNTS_SCHEMA)
@@ -177,8 +187,12 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def store_star_schema_run(spark: SparkSession, src: RawSources, root: str) -> DataFrame:
     """Store the three dimensions and three facts of one run; one row per table with its rows."""
     run = Run(spark, root, _now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8])
-    dims = build_dimensions(src)
-    done = {name: run.store(name, getattr(dims, name)) for name in DIMENSIONS}
+    builders = {
+        "dim_movie": lambda: build_dim_movie(src.movies),
+        "dim_user": lambda: build_dim_user(src),
+        "dim_date": lambda: build_dim_date(src),
+    }
+    done = run_jobs({name: (lambda name=name: run.store(name, builders[name]())) for name in DIMENSIONS})
     stored = _stored(spark, done, DIMENSIONS)
     facts = build_facts(
         src,
@@ -187,16 +201,15 @@ def store_star_schema_run(spark: SparkSession, src: RawSources, root: str) -> Da
             movie_rows=done["dim_movie"][1], user_rows=done["dim_user"][1],
         ),
     )
-    for name in FACTS:
-        done[name] = run.store(name, facts[name])
+    done.update(run_jobs({name: (lambda name=name: run.store(name, facts[name])) for name in FACTS}))
     return spark.createDataFrame([(n, done[n][1]) for n in DIMENSIONS + FACTS], COUNTS_SCHEMA)
 
 
 def publish_gold(spark: SparkSession, star: StarSchema, root: str) -> DataFrame:
     """Store the nine gold datasets computed from ``star``; one row per table with its rows."""
     run = Run(spark, root, _now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8])
-    counts = [(name, run.store(name, builder(star))[1]) for name, builder in gold.GOLD_BUILDERS.items()]
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    stored = run_jobs({name: (lambda builder=builder, name=name: run.store(name, builder(star))) for name, builder in gold.GOLD_BUILDERS.items()})
+    return spark.createDataFrame([(name, stored[name][1]) for name in gold.GOLD_TABLES], COUNTS_SCHEMA)
 
 
 def register_warehouse(spark: SparkSession, src: RawSources, star: StarSchema) -> list[str]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions import date_parts, strict_date, utc_date
 from starmart.operators.keys import dense_key, small_dense_key
 from starmart.operators.lookup import lookup_key
-from starmart.session import new_work_dir
+from starmart.session import new_work_dir, run_jobs
 from starmart.sources.tables import RawSources, load_sources
 
 DIMENSIONS = ("dim_movie", "dim_user", "dim_date")
@@ -156,14 +156,18 @@ def build_facts(src: RawSources, dims: Dimensions) -> dict[str, DataFrame]:
 def store_star_schema(spark: SparkSession, src: RawSources, folder: str) -> StarSchema:
     """Build the star schema and store it as Parquet under ``folder``.
 
-    Dimensions are written first and the facts are built from the stored
-    dimensions, so every fact key refers to the dimensions of this build.
-    Returns frames over the stored tables.
+    Dimensions are written first (concurrently) and the facts are built from
+    the stored dimensions (also written concurrently), so every fact key
+    refers to the dimensions of this build. Returns frames over the stored
+    tables.
     """
     base = folder.rstrip("/")
-    dims = build_dimensions(src)
-    for name in DIMENSIONS:
-        getattr(dims, name).write.parquet(f"{base}/{name}")
+    builders = {
+        "dim_movie": lambda: build_dim_movie(src.movies),
+        "dim_user": lambda: build_dim_user(src),
+        "dim_date": lambda: build_dim_date(src),
+    }
+    run_jobs({name: (lambda name=name: builders[name]().write.parquet(f"{base}/{name}")) for name in DIMENSIONS})
     stored = {name: spark.read.parquet(f"{base}/{name}") for name in DIMENSIONS}
     stored_dims = Dimensions(
         stored["dim_movie"],
@@ -172,9 +176,9 @@ def store_star_schema(spark: SparkSession, src: RawSources, folder: str) -> Star
         movie_rows=stored["dim_movie"].count(),
         user_rows=stored["dim_user"].count(),
     )
-    for name, df in build_facts(src, stored_dims).items():
-        df.write.parquet(f"{base}/{name}")
-        stored[name] = spark.read.parquet(f"{base}/{name}")
+    facts = build_facts(src, stored_dims)
+    run_jobs({name: (lambda name=name: facts[name].write.parquet(f"{base}/{name}")) for name in FACTS})
+    stored.update({name: spark.read.parquet(f"{base}/{name}") for name in FACTS})
     return StarSchema(**stored)
 
 

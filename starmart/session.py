@@ -57,3 +57,23 @@ def configure(spark: SparkSession) -> SparkSession:
             spark.conf.set(key, value)
     work_root(spark)
     return spark
+
+
+def run_jobs(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions at the same time and return their results by name.
+
+    Each value of ``tasks`` is a no-argument callable that triggers Spark jobs
+    (for example a table write). Submitting independent jobs together lets the
+    scheduler fill idle executor slots while one job waits on a small stage.
+    The first failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}
