@@ -45,11 +45,12 @@ def dense_key(
     are kept; deduplicate before calling if one key per value is wanted. The
     key column comes first, followed by the input columns.
     """
-    spark = df.sparkSession
-    work_root(spark)  # a checkpoint folder must exist before checkpoint()
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(df.sparkSession)  # a checkpoint folder must exist before checkpoint()
     order = _order(order_by)
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count the range exchange uses the session's shuffle partitions and
+    # adaptive execution may merge neighbouring ranges, which keeps them contiguous and ordered.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    laid_out = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
 
     tagged = laid_out.select(
         F.spark_partition_id().alias("_part"),
