@@ -9,20 +9,24 @@ from pyspark.sql import types as T
 
 def read_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: T.StructType,
-    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``.
+    """Stream the Parquet files under ``path`` (a folder or a glob pattern).
 
     Files arriving later are picked up as new micro-batches. ``files_per_batch``
     caps how many files one micro-batch reads, for a bounded batch size.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """Glob matching table ``name`` stored as ``<name>.parquet``, whether one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
 def run_complete_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
