@@ -36,15 +36,25 @@ def sunday_week(col: Column | str) -> Column:
     return F.floor((F.dayofyear(c) + F.lit(7) - F.dayofweek(c)) / F.lit(7)).cast("long")
 
 
-def date_parts(col: Column | str) -> list[Column]:
-    """Year, month, day, quarter and Sunday week of a date, as 64-bit integers."""
+def date_parts(col: Column | str, week_mode: str = "sunday") -> list[Column]:
+    """Year, month, day, quarter and week of a date, as 64-bit integers.
+
+    ``week_mode`` is ``'sunday'`` (weeks start on Sunday, 0 to 53, see
+    ``sunday_week``) or ``'iso'`` (ISO 8601 weeks, 1 to 53).
+    """
     c = F.col(col) if isinstance(col, str) else col
+    if week_mode == "sunday":
+        week = sunday_week(c)
+    elif week_mode == "iso":
+        week = F.weekofyear(c).cast("long")
+    else:
+        raise ValueError(f"week_mode must be 'sunday' or 'iso', not {week_mode!r}")
     return [
         F.year(c).cast("long").alias("year"),
         F.month(c).cast("long").alias("month"),
         F.dayofmonth(c).cast("long").alias("day"),
         F.quarter(c).cast("long").alias("quarter"),
-        sunday_week(c).alias("week"),
+        week.alias("week"),
     ]
 
 

@@ -170,3 +170,23 @@ GOLD_BUILDERS = {
     "error_by_genre": error_by_genre,
     "error_by_movie": error_by_movie,
 }
+
+
+def error_by_certainty(star: StarSchema) -> DataFrame:
+    """MAE, RMSE, bias and accuracy rate of the system per stated user certainty (1 to 5, -1 no answer).
+
+    Shows whether predictions are further from what users expect when users
+    are unsure of their own expectation.
+    """
+    err = prediction_error(star.fact_belief, "system_predict_rating", "user_predict_rating", by=["user_certainty"])
+    return err.orderBy(F.col("user_certainty").asc_nulls_first()).select(
+        "user_certainty", "mae", "rmse", "bias", "accuracy_rate", F.col("n").alias("total_predictions")
+    )
+
+
+def error_by_study_month(star: StarSchema) -> DataFrame:
+    """MAE, RMSE, bias and accuracy rate of the system per study month (0 to 11), in order."""
+    err = prediction_error(star.fact_belief, "system_predict_rating", "user_predict_rating", by=["month_idx"])
+    return err.orderBy(F.col("month_idx").asc_nulls_first()).select(
+        "month_idx", "mae", "rmse", "bias", "accuracy_rate", F.col("n").alias("total_predictions")
+    )

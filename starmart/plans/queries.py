@@ -294,3 +294,13 @@ def sql_over_views(spark: SparkSession, sources_dir: str) -> DataFrame:
 def recommender_retrain(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Retrain a collaborative-filtering recommender and score it beside the system's predictions."""
     return recommender.retrain_and_score(session_star(spark, sources_dir))
+
+
+def error_by_certainty(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The system's prediction error per stated user certainty."""
+    return gold.error_by_certainty(session_star(spark, sources_dir))
+
+
+def error_by_study_month(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The system's prediction error per study month."""
+    return gold.error_by_study_month(session_star(spark, sources_dir))

@@ -65,16 +65,17 @@ def build_dim_user(src: RawSources) -> DataFrame:
     return dense_key(ids, ["userId"], "user_sk")
 
 
-def build_dim_date(src: RawSources) -> DataFrame:
+def build_dim_date(src: RawSources, week_mode: str = "sunday") -> DataFrame:
     """Distinct observed UTC dates of the five timestamped sources, with calendar parts.
 
     The number of distinct dates is bounded by the calendar span of the data
     (a few hundred per year), so the plain window numbering is safe here.
+    ``week_mode`` chooses Sunday-based weeks (default) or ISO weeks.
     """
     frames = (src.rating_history, src.additional_ratings, src.beliefs, src.recommendations, src.elicitation_set)
     dates = reduce(DataFrame.union, [df.select(_date_of(df).alias("full_date")) for df in frames]).distinct()
     keyed = small_dense_key(dates, ["full_date"], "date_sk")
-    return keyed.select("date_sk", "full_date", *date_parts("full_date"))
+    return keyed.select("date_sk", "full_date", *date_parts("full_date", week_mode))
 
 
 @dataclass(frozen=True)

@@ -74,3 +74,12 @@ def test_exact_mean_is_order_independent(spark):
         mean, rounded = df.agg(exact_mean("e").alias("m")).select("m", round_half_away("m", 4)).collect()[0]
         assert mean == 0.71515
         assert rounded == 0.7151
+
+
+def test_iso_week_option(spark):
+    from starmart.functions import date_parts
+
+    days = [datetime.date(2021, 1, 1), datetime.date(2023, 1, 1), datetime.date(2024, 12, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r.week for r in df.select(*date_parts("d", "iso")).collect()]
+    assert got == [d.isocalendar()[1] for d in days]
