@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions import date_parts, strict_date, utc_date
 from starmart.operators.keys import dense_key, small_dense_key
 from starmart.operators.lookup import lookup_key
-from starmart.session import new_work_dir, run_jobs
+from starmart.session import new_work_dir, run_jobs, session_key
 from starmart.sources.tables import RawSources, load_sources
 
 DIMENSIONS = ("dim_movie", "dim_user", "dim_date")
@@ -193,7 +193,7 @@ def session_star(spark: SparkSession, sources_dir: str) -> StarSchema:
     The stored copy lives in a fresh folder under the session's checkpoint
     folder; later calls with the same folder reuse it.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(sources_dir))
+    key = (session_key(spark), sources_dir if "://" in sources_dir else os.path.abspath(sources_dir))
     with _CACHE_LOCK:
         if key not in _CACHE:
             src = load_sources(spark, sources_dir)

@@ -21,6 +21,23 @@ def _is_local(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (for example under Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def session_key(spark: SparkSession) -> str:
+    """An id of the running application, for per-session caches."""
+    app = spark.conf.get("spark.app.id", None)
+    if app:
+        return app
+    sc = _context(spark)
+    return sc.applicationId if sc is not None else str(id(spark))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for materialised intermediates.
 
@@ -30,7 +47,7 @@ def work_root(spark: SparkSession) -> str:
     not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = getattr(spark, "sparkContext", None)
+    sc = _context(spark)
     if not root and sc is not None:
         current = sc.getCheckpointDir()
         if current:
