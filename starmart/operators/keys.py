@@ -46,10 +46,13 @@ def dense_key(
     key column comes first, followed by the input columns.
     """
     work_root(df.sparkSession)  # a checkpoint folder must exist before checkpoint()
-    order = _order(order_by)
+    # A unique last sort key lets the range partitioner split rows that tie on every ordering
+    # column (for example many copies of one row) instead of sending them all to one task.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = _order(order_by) + [F.col("_tie").asc()]
     # Without an explicit count the range exchange uses the session's shuffle partitions and
     # adaptive execution may merge neighbouring ranges, which keeps them contiguous and ordered.
-    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = tied.repartitionByRange(num_partitions, *order) if num_partitions else tied.repartitionByRange(*order)
     laid_out = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
 
     tagged = laid_out.select(

@@ -35,3 +35,13 @@ def test_dense_key_gathers_only_partition_counts_in_one_task(spark):
     for i in gathered:
         # what moves to the single task is the per-partition row count, not the rows
         assert "keys=[_part" in lines[i + 1]
+
+
+def test_copies_of_one_row_spread_over_partitions(spark):
+    # a third of the rows are copies of one row
+    values = ["hot"] * 300 + [str(i) for i in range(600)]
+    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(4)
+    out = dense_key(df, ["k"], "sk", num_partitions=6)
+    assert sorted(r.sk for r in out.collect()) == list(range(1, 901))
+    hot_parts = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_parts > 1
