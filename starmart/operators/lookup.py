@@ -22,6 +22,26 @@ def broadcast_budget_rows(spark) -> int:
     return budget // BROADCAST_ROW_BYTES
 
 
+# Share of fact rows sampled to find ids hot enough to unbalance a shuffle join.
+HOT_SAMPLE_FRACTION = 0.01
+
+
+def hot_ids(fact: DataFrame, col: str, partitions: int, fraction: float = HOT_SAMPLE_FRACTION) -> list:
+    """Ids that alone hold more than half a shuffle partition's share of ``fact``, from a sample.
+
+    At most ``2 * partitions`` ids can pass that bar, so the list is bounded
+    whatever the data size. The sample decides only how rows are routed;
+    every row is still joined.
+    """
+    counts = fact.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=17).groupBy(col).count()
+    total = counts.agg(F.sum("count")).collect()[0][0] or 0
+    if total == 0:
+        return []
+    bar = total / (2.0 * partitions)
+    top = counts.orderBy(F.col("count").desc()).limit(2 * partitions).collect()
+    return [r[col] for r in top if r["count"] > bar]
+
+
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -37,11 +57,27 @@ def lookup_key(
 
     The dimension is broadcast only when its row count (given, or counted here
     on the usually materialised dimension) fits the broadcast budget. Beyond
-    that the join shuffles both sides on the id, and adaptive execution splits
-    partitions that a hot id makes oversized.
+    that the join shuffles both sides on the id, except for hot ids (see
+    ``hot_ids``): their fact rows are joined against a broadcast of only their
+    dimension rows, so a movie holding a third of all ratings never lands in
+    one shuffle partition. Adaptive execution can still split any remaining
+    oversized partition.
     """
+    spark = fact.sparkSession
     side = dim.select(F.col(dim_col).alias("_lookup_id"), F.col(key)).where(F.col("_lookup_id").isNotNull())
     rows = dim_rows if dim_rows is not None else side.count()
-    if rows <= broadcast_budget_rows(fact.sparkSession):
-        side = F.broadcast(side)
-    return fact.join(side, fact[fact_col] == side["_lookup_id"], "left").drop("_lookup_id")
+    budget = broadcast_budget_rows(spark)
+    if rows <= budget:
+        return fact.join(F.broadcast(side), fact[fact_col] == F.col("_lookup_id"), "left").drop("_lookup_id")
+
+    hot = hot_ids(fact, fact_col, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot_side = side.where(F.col("_lookup_id").isin(hot)) if hot else None
+    if not hot or hot_side.count() > budget:
+        return fact.join(side, fact[fact_col] == side["_lookup_id"], "left").drop("_lookup_id")
+    is_hot = F.col(fact_col).isin(hot)
+    hot_rows = fact.where(is_hot).join(F.broadcast(hot_side), F.col(fact_col) == F.col("_lookup_id"), "left")
+    cold_side = side.where(~F.col("_lookup_id").isin(hot))
+    cold_rows = fact.where(F.col(fact_col).isNull() | ~is_hot).join(
+        cold_side, F.col(fact_col) == F.col("_lookup_id"), "left"
+    )
+    return hot_rows.unionByName(cold_rows).drop("_lookup_id")
