@@ -152,12 +152,17 @@ def refresh(
     ensure_all({name: (lambda name=name: facts[name]) for name in FACTS})
     star = StarSchema(**stored_dims, **_stored(spark, done, FACTS))
 
-    ensure_all({"dq_report": lambda: quality_report(star, src)})
+    report = {"dq_report": lambda: quality_report(star, src)}
+    gold_tables = {name: (lambda builder=builder: builder(star)) for name, builder in gold.GOLD_BUILDERS.items()}
     if gate:
+        ensure_all(report)
         failed = spark.read.parquet(done["dq_report"][0]).where(~F.col("passed")).limit(1).count()
         if failed:
             raise QualityGateError(f"quality report of run {run.run_id} has failing checks; nothing published")
-    ensure_all({name: (lambda builder=builder: builder(star)) for name, builder in gold.GOLD_BUILDERS.items()})
+        ensure_all(gold_tables)
+    else:
+        # without a gate the report and the gold tables do not depend on each other
+        ensure_all({**report, **gold_tables})
 
     append_record(spark, f"{root.rstrip('/')}/published", [(run.run_id, _now())], PUBLISHED_SCHEMA)
     return spark.createDataFrame([(n, done[n][1]) for n in WAREHOUSE_TABLES], COUNTS_SCHEMA)
