@@ -92,3 +92,43 @@ def test_quality_report_equals_individual_checks(spark, tiny_dir):
     report = {(r.check_name, r.metric): (r.observed, r.passed) for r in quality_report(star, src).collect()}
     assert report == _expected_report(star, src)
     assert len(report) == 67
+
+
+def test_prediction_error_without_scorable_rows(spark):
+    # only no-answer (-1) and missing predictions: nothing is scorable
+    t = datetime.datetime(2023, 1, 1)
+    beliefs = [(1, 1, None, 0, None, -1.0, -1.0, 3, 0, 1, 3.5, t), (1, 1, None, 0, None, -1.0, 2.0, 3, 0, 1, None, t)]
+    star = _star(spark, [], beliefs)
+    from starmart.plans.gold import recommendation_quality
+
+    row = recommendation_quality(star).collect()[0]
+    assert row.asDict() == {"mae_global": None, "rmse_global": None, "bias_global": None, "accuracy_rate": None,
+                            "total_observations": 0}
+
+
+def test_null_ids_and_times_form_dimension_members_that_facts_never_match(spark):
+    from starmart.plans.star import build_dim_date, build_dim_user, build_fact_user_rating, Dimensions, build_dim_movie
+    from starmart.sources.tables import sources_from_frames
+
+    t = datetime.datetime(2023, 1, 1, 12)
+    rating_schema = "userId string, movieId string, rating double, tstamp timestamp"
+    frames = {
+        "movies": spark.createDataFrame([("1", "A (2000)", "Drama"), ("1", "A (2000)", "Drama| Comedy")], "movieId string, title string, genres string"),
+        "rating_history": spark.createDataFrame([(None, "1", 4.0, t), ("u", "1", 3.0, None), ("u", "9", 2.0, t)], rating_schema),
+        "additional_ratings": spark.createDataFrame([], rating_schema),
+        "beliefs": spark.createDataFrame([], "userId string, movieId string, isSeen long, watchDate string, userElicitRatin double, "
+                                          "userPredictRating double, userCertainty long, tstamp timestamp, month_idx long, src long, "
+                                          "systemPredictRating double"),
+        "elicitation_set": spark.createDataFrame([], "movieId string, month_idx long, src long, tstamp timestamp"),
+        "recommendations": spark.createDataFrame([], "userId string, tstamp timestamp, movieId string, predictedRating double"),
+    }
+    src = sources_from_frames(frames)
+    users = {r.userId: r.user_sk for r in build_dim_user(src).collect()}
+    dates = {r.full_date: r.date_sk for r in build_dim_date(src).collect()}
+    assert users == {None: 1, "u": 2} and dates == {None: 1, datetime.date(2023, 1, 1): 2}
+    dims = Dimensions(build_dim_movie(src.movies), build_dim_user(src), build_dim_date(src))
+    facts = sorted(build_fact_user_rating(src, dims).collect(), key=lambda r: (r.rating, r.movie_sk or 0))
+    # the NULL user and the NULL time match nothing; movie '1' is listed twice and pairs twice; '9' is unknown
+    assert [(r.rating, r.user_sk, r.movie_sk, r.date_sk) for r in facts] == [
+        (2.0, 2, None, 2), (3.0, 2, 1, None), (3.0, 2, 2, None), (4.0, None, 1, 2), (4.0, None, 2, 2)
+    ]
