@@ -77,14 +77,15 @@ def dq_user_nulls(star: StarSchema) -> DataFrame:
     return null_counts(star.dim_user, {"null_userId": "userId", "null_user_sk": "user_sk"}, "C_NULL_CHECK")
 
 
-def _user_ids(src: RawSources) -> DataFrame:
+def source_user_ids(src: RawSources) -> DataFrame:
+    """userId of every row of the four user-bearing sources."""
     frames = (src.rating_history, src.additional_ratings, src.beliefs, src.recommendations)
     return reduce(DataFrame.union, [df.select("userId") for df in frames])
 
 
 def dq_user_parity(star: StarSchema, src: RawSources) -> DataFrame:
     return count_parity(
-        distinct_count(_user_ids(src), "userId", "raw_distinct"), row_count(star.dim_user, "dim_count"), "D_COUNT_COMPARISON"
+        distinct_count(source_user_ids(src), "userId", "raw_distinct"), row_count(star.dim_user, "dim_count"), "D_COUNT_COMPARISON"
     )
 
 
@@ -100,7 +101,8 @@ def dq_date_nulls(star: StarSchema) -> DataFrame:
     return null_counts(star.dim_date, {"null_date_sk": "date_sk", "null_full_date": "full_date"}, "C_NULL_CHECK")
 
 
-def _observed_dates(src: RawSources) -> DataFrame:
+def observed_dates(src: RawSources) -> DataFrame:
+    """UTC date of every timestamp of the five timestamped sources, as ``full_date``."""
     frames = (src.rating_history, src.additional_ratings, src.beliefs, src.recommendations, src.elicitation_set)
     return reduce(
         DataFrame.union, [df.select(utc_date("tstamp", df.schema["tstamp"].dataType).alias("full_date")) for df in frames]
@@ -109,7 +111,7 @@ def _observed_dates(src: RawSources) -> DataFrame:
 
 def dq_date_parity(star: StarSchema, src: RawSources) -> DataFrame:
     return count_parity(
-        distinct_count(_observed_dates(src), "full_date", "raw_distinct_dates"),
+        distinct_count(observed_dates(src), "full_date", "raw_distinct_dates"),
         row_count(star.dim_date, "dim_count"),
         "D_COUNT_COMPARISON",
     )

@@ -27,7 +27,7 @@ from starmart.operators.quality import (
     out_of_range,
     row_count,
 )
-from starmart.plans.checks import LOOSE_RANGE, SEEN_CODES, STAR_RANGE, _observed_dates, _user_ids
+from starmart.plans.checks import LOOSE_RANGE, SEEN_CODES, STAR_RANGE, observed_dates, source_user_ids
 from starmart.plans.star import StarSchema
 from starmart.sources.tables import RawSources
 
@@ -104,8 +104,8 @@ def _wide_row(star: StarSchema, src: RawSources) -> DataFrame:
         _dimension_profile(star.dim_user, "user", "userId"),
         _dimension_profile(star.dim_date, "date", "full_date"),
         distinct_count(src.movies, "movieId", "movie_raw_distinct"),
-        distinct_count(_user_ids(src), "userId", "user_raw_distinct"),
-        distinct_count(_observed_dates(src), "full_date", "date_raw_distinct"),
+        distinct_count(source_user_ids(src), "userId", "user_raw_distinct"),
+        distinct_count(observed_dates(src), "full_date", "date_raw_distinct"),
         rating,
         belief,
         recommendation,

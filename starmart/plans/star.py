@@ -199,7 +199,3 @@ def session_star(spark: SparkSession, sources_dir: str) -> StarSchema:
             src = load_sources(spark, sources_dir)
             _CACHE[key] = store_star_schema(spark, src, new_work_dir(spark, "star"))
         return _CACHE[key]
-
-
-def session_sources(spark: SparkSession, sources_dir: str) -> RawSources:
-    return load_sources(spark, sources_dir)
