@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +34,15 @@ def table_pattern(folder: str, name: str) -> str:
 def run_complete_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Run a streaming aggregate in complete mode, storing every micro-batch's full result.
 
-    Each micro-batch writes the whole aggregate to ``<out_dir>/batch=<id>``;
-    a replayed batch after a failure rewrites its own folder. With
-    ``available_now`` the query processes everything present and stops.
-    Returns the started ``StreamingQuery``.
+    Each micro-batch writes the whole aggregate to a new folder,
+    ``<out_dir>/batch=<id>/attempt=<unique>``; a batch replayed after a failure
+    writes another attempt beside the first instead of replacing it, so no
+    file is ever deleted. With ``available_now`` the query processes
+    everything present and stops. Returns the started ``StreamingQuery``.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex}")
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -51,7 +54,10 @@ def run_complete_aggregate(aggregated: DataFrame, out_dir: str, checkpoint_dir:
 
 
 def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The full aggregate stored by the newest micro-batch."""
+    """The full aggregate stored by the newest micro-batch (one attempt of it)."""
     stored = spark.read.parquet(out_dir)
-    newest = stored.agg(F.max("batch")).collect()[0][0]
-    return stored.where(F.col("batch") == newest).drop("batch")
+    newest = stored.groupBy("batch").agg(F.max("attempt").alias("attempt")).orderBy(F.col("batch").desc()).limit(1).collect()
+    if not newest:
+        return stored.drop("batch", "attempt")
+    batch, attempt = newest[0]
+    return stored.where((F.col("batch") == batch) & (F.col("attempt") == attempt)).drop("batch", "attempt")
