@@ -3,8 +3,8 @@ refresh everything in one consistent run, and expose it all to SQL.
 
 A refresh writes every table of a run into its own folder,
 ``<root>/runs/run=<id>/<table>/attempt=<a>``, records each finished table in
-the run's progress log and publishes the run by appending one record to
-``<root>/published`` once all sixteen tables are stored (and, with the gate
+the run's progress log and publishes the run by writing one record to
+``<root>/published/<id>`` once all sixteen tables are stored (and, with the gate
 on, the quality report passed). Readers resolve tables through the newest
 published run, so they see the complete previous set until the new one is
 published. A stopped run is resumed by calling ``refresh`` again with its run
@@ -164,14 +164,15 @@ def refresh(
         # without a gate the report and the gold tables do not depend on each other
         ensure_all({**report, **gold_tables})
 
-    append_record(spark, f"{root.rstrip('/')}/published", [(run.run_id, _now())], PUBLISHED_SCHEMA)
+    # one record folder per run, so that two runs publishing at once never write the same folder
+    append_record(spark, f"{root.rstrip('/')}/published/{run.run_id}", [(run.run_id, _now())], PUBLISHED_SCHEMA)
     return spark.createDataFrame([(n, done[n][1]) for n in WAREHOUSE_TABLES], COUNTS_SCHEMA)
 
 
 def published_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest published run under ``root``, or None."""
     try:
-        log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root.rstrip('/')}/published")
+        log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root.rstrip('/')}/published/*")
         latest = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
     except Exception as exc:
         if _missing(exc):

@@ -1,8 +1,8 @@
 """Table storage with atomic replacement and a session catalog.
 
 A table named ``name`` under ``root`` is a folder of Parquet versions,
-``<root>/<name>/data/version=<v>``, plus an append-only commit log,
-``<root>/<name>/commits``. Replacing the table writes a new version and only
+``<root>/<name>/data/version=<v>``, plus a commit log with one record folder
+per version, ``<root>/<name>/commits/<v>``. Replacing the table writes a new version and only
 then appends its commit record; readers take the newest committed version.
 A reader therefore sees either the previous contents or the new ones, never
 a half-written mix, and no earlier file is ever deleted or overwritten.
@@ -56,14 +56,15 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: tuple[str,
     path = f"{_table(root, name)}/data/version={version}"
     rows = write_version(df, path, partition_by)
     now = datetime.datetime.now(datetime.timezone.utc)
-    append_record(spark, f"{_table(root, name)}/commits", [(version, path, rows, now)], COMMIT_SCHEMA)
+    # one commit folder per version: concurrent writers never append to the same folder
+    append_record(spark, f"{_table(root, name)}/commits/{version}", [(version, path, rows, now)], COMMIT_SCHEMA)
     return rows
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest committed version of a table, or None if it was never written."""
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_table(root, name)}/commits")
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_table(root, name)}/commits/*")
         latest = log.orderBy(F.col("version").desc()).select("path").limit(1).collect()
     except Exception as exc:  # a table never written has no commit log
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
