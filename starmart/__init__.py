@@ -1,7 +1,7 @@
 """starmart: a Spark-native movie-rating warehouse.
 
 The package turns six raw sources of a movie-rating study (catalog, two rating
-cohorts, an expectation survey, the study's movie selection and the served
+cohorts, an expectation study, the study's movie selection and the served
 recommendations) into a star schema, checks that schema for quality problems
 and computes the KPI and recommender-accuracy datasets behind a dashboard.
 

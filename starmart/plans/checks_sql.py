@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks, used to test the Spark plans.
+"""Expected-result SQL (DuckDB dialect) for the quality checks, used to test the Spark plans.
 
 Each statement is the star-schema prefix followed by the check in its plain
 SQL form. ``COUNT(*) FILTER`` stands for conditional counts (it is 0, not

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the storage jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the storage jobs, used to test them.
 
 The jobs report one row per stored table with its row count; these
 statements count the same tables defined in plain SQL.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality report, built from the single checks' statements.
+"""Expected-result SQL (DuckDB dialect) for the quality report, built from the single checks' statements.
 
 Each reported number is selected from its own check's statement, so the
 report's fused plan is tested against the checks written one by one.

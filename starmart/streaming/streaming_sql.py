@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming datasets: the batch answer they must end at."""
+"""Expected-result SQL (DuckDB dialect) for the streaming datasets: the batch answer they must end at."""
 
 MONTHLY_RATING_COUNTS = """
 SELECT CAST(year(CAST(tstamp AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS year,
