@@ -83,3 +83,11 @@ def test_replace_table_keeps_only_the_new_rows(spark):
 def test_register_makes_frames_queryable(spark):
     store.register(spark, {"small_numbers": spark.range(5)})
     assert spark.sql("SELECT SUM(id) AS s FROM small_numbers").collect()[0].s == 10
+
+
+def test_columns_bind_by_position_not_header_name(spark):
+    # the header names are made up and in another order; values still land by position
+    folder = _files({"h.csv": "score,id,when,title,n\n7,\"A, B\",2.5,9,2023-01-01 00:00:00Z\n"})
+    row = read_raw(spark, folder, SCHEMA).collect()[0]
+    assert (row.id, row.title, row.score, row.n) == ("7", "A, B", 2.5, 9)
+    assert row.ts == datetime.datetime(2023, 1, 1)
