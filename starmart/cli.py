@@ -1,6 +1,6 @@
 """Command-line entry point for the warehouse jobs.
 
-    python -m starmart refresh  --sources <folder> --root <warehouse> [--gate] [--run-id ID]
+    python -m starmart refresh  --sources <folder> --root <warehouse> [--gate] [--run-id ID] [--csv]
     python -m starmart report   --sources <folder> [--failed-only]
     python -m starmart dataset  --sources <folder> --name top_10_movies [--out <folder>]
 
@@ -26,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--root", required=True, help="warehouse folder")
     r.add_argument("--gate", action="store_true", help="publish only if every quality check passes")
     r.add_argument("--run-id", default=None, help="resume this run instead of starting a new one")
+    r.add_argument("--csv", action="store_true", help="sources are <name>.csv files rather than Parquet")
     q = sub.add_parser("report", help="print the quality report")
     q.add_argument("--sources", required=True)
     q.add_argument("--failed-only", action="store_true")
@@ -41,13 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"starmart-{args.command}").getOrCreate()
     from starmart.plans import jobs, queries
     from starmart.session import configure
-    from starmart.sources.tables import load_sources
+    from starmart.sources.tables import load_csv_sources, load_sources
     from starmart.streaming import queries as streams
 
     configure(spark)
     if args.command == "refresh":
         try:
-            counts = jobs.refresh(spark, load_sources(spark, args.sources), args.root, gate=args.gate, run_id=args.run_id)
+            src = load_csv_sources(spark, args.sources) if args.csv else load_sources(spark, args.sources)
+            counts = jobs.refresh(spark, src, args.root, gate=args.gate, run_id=args.run_id)
         except jobs.QualityGateError as exc:
             print(exc, file=sys.stderr)
             return 2

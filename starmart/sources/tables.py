@@ -53,3 +53,27 @@ def load_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawS
 def sources_from_frames(frames: dict[str, DataFrame]) -> RawSources:
     """Bundle already-read DataFrames, conforming each to its declared schema."""
     return RawSources(**{name: conform(frames[name], name) for name in SOURCE_SCHEMAS})
+
+
+def load_csv_sources(
+    spark: SparkSession,
+    paths: str | dict[str, str | list[str]],
+    on_bad_row: str = "fail",
+    multi_line: bool = True,
+) -> RawSources:
+    """Read the six sources from comma-separated files with their declared schemas.
+
+    ``paths`` is either a folder holding ``<name>.csv`` for every source (a
+    file or a folder of files each), or a mapping from source name to its
+    path or paths. Bad records are handled as ``read_raw`` describes.
+    """
+    from starmart.sources.csv import read_raw
+
+    if isinstance(paths, str):
+        base = paths.rstrip("/")
+        paths = {name: f"{base}/{name}.csv" for name in SOURCE_SCHEMAS}
+    frames = {
+        name: read_raw(spark, paths[name], schema, on_bad_row=on_bad_row, multi_line=multi_line)
+        for name, schema in SOURCE_SCHEMAS.items()
+    }
+    return RawSources(**frames)

@@ -56,3 +56,28 @@ def test_catalog_names_every_table(spark, tiny_dir):
     assert counts["raw_movies"] == counts["dim_movie"]
     assert counts["recommendation_quality"] == 1
     assert spark.sql("SELECT COUNT(*) AS n FROM top_10_movies").collect()[0].n <= 10
+
+
+def test_refresh_from_csv_files_gives_the_same_gold_tables_twice(spark, tiny_dir):
+    import os
+
+    from starmart.sources.csv import write_csv
+    from starmart.sources.tables import load_csv_sources
+
+    folder = tempfile.mkdtemp(prefix="starmart-csv-sources-")
+    for name, df in load_sources(spark, tiny_dir).as_dict().items():
+        write_csv(df, os.path.join(folder, f"{name}.csv"))
+    src = load_csv_sources(spark, folder)
+    roots = [tempfile.mkdtemp(prefix="starmart-warehouse-") for _ in range(2)]
+    for root in roots:
+        jobs.refresh(spark, src, root)
+    first, second = (jobs.published_tables(spark, root) for root in roots)
+    from starmart.plans import gold
+
+    for name in gold.GOLD_TABLES:
+        a, b = first[name], second[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    # and the same row counts as a refresh from the Parquet sources
+    parquet_root = tempfile.mkdtemp(prefix="starmart-warehouse-")
+    counts = {r.table_name: r.row_count for r in jobs.refresh(spark, load_sources(spark, tiny_dir), parquet_root).collect()}
+    assert {n: df.count() for n, df in first.items()} == counts
