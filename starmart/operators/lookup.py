@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,35 @@ BROADCAST_ROW_BYTES = 96
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+          "t": 1 << 40, "tb": 1 << 40}
+
+
+def parse_bytes(text: str) -> int:
+    """A byte size as Spark settings write it: ``10485760``, ``10485760b``, ``64m``, ``1GB``, ``-1``."""
+    match = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", str(text))
+    if not match or match.group(2).lower() not in _UNITS:
+        raise ValueError(f"not a byte size: {text!r}")
+    return int(match.group(1)) * _UNITS[match.group(2).lower()]
+
+
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or 200 when it is not a plain number."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return 200
+
+
 def broadcast_budget_rows(spark) -> int:
     """How many lookup rows may be broadcast, from the session's byte budget.
 
     A negative ``spark.sql.autoBroadcastJoinThreshold`` switches broadcasting off.
     """
-    if int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("bB") or 0) < 0:
+    if parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")) < 0:
         return 0
-    budget = int(spark.conf.get("starmart.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
-    return budget // BROADCAST_ROW_BYTES
+    budget = parse_bytes(spark.conf.get("starmart.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
+    return max(budget, 0) // BROADCAST_ROW_BYTES
 
 
 # Share of fact rows sampled to find ids hot enough to unbalance a shuffle join.
@@ -70,7 +92,7 @@ def lookup_key(
     if rows <= budget:
         return fact.join(F.broadcast(side), fact[fact_col] == F.col("_lookup_id"), "left").drop("_lookup_id")
 
-    hot = hot_ids(fact, fact_col, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot = hot_ids(fact, fact_col, shuffle_partitions(spark))
     hot_side = side.where(F.col("_lookup_id").isin(hot)) if hot else None
     if not hot or hot_side.count() > budget:
         return fact.join(side, fact[fact_col] == side["_lookup_id"], "left").drop("_lookup_id")

@@ -42,3 +42,10 @@ def test_split_join_equals_broadcast_join(spark):
         else:
             spark.conf.set("starmart.broadcast.maxBytes", before)
     assert len(broadcast) == fact.count() + fact.where(F.col("id") == "7").count()
+
+
+def test_byte_sizes_parse_like_spark_settings():
+    from starmart.operators.lookup import parse_bytes
+
+    assert parse_bytes("10485760") == parse_bytes("10485760b") == parse_bytes("10MB") == parse_bytes("10m") == 10485760
+    assert parse_bytes("1GB") == 1 << 30 and parse_bytes("-1") == -1
