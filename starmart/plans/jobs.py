@@ -218,13 +218,43 @@ def publish_gold(spark: SparkSession, star: StarSchema, root: str) -> DataFrame:
     return spark.createDataFrame([(name, stored[name][1]) for name in gold.GOLD_TABLES], COUNTS_SCHEMA)
 
 
-def register_warehouse(spark: SparkSession, src: RawSources, star: StarSchema) -> list[str]:
+# Names under which existing SQL against the warehouse knows the sources and the gold views.
+LEGACY_VIEW_NAMES = {
+    "movies": "raw_movies",
+    "rating_history": "raw_user_rating_history",
+    "additional_ratings": "raw_user_additional_rating",
+    "beliefs": "raw_belief_data",
+    "elicitation_set": "raw_movie_elicitation_set",
+    "recommendations": "raw_user_recommendation_history",
+    "user_kpis": "vw_user_kpis",
+    "movie_kpis": "vw_movie_kpis",
+    "top_10_movies": "vw_top_10_movies",
+    "genre_performance": "vw_genre_performance",
+    "ratings_temporal": "vw_ratings_temporal",
+    "movies_50_plus": "vw_movies_50_plus",
+    "recommendation_quality": "vw_recommendation_quality_metrics",
+    "error_by_genre": "vw_recommendation_error_by_genre",
+    "error_by_movie": "vw_recommendation_error_by_movie",
+}
+
+
+def register_warehouse(spark: SparkSession, src: RawSources, star: StarSchema, legacy_names: bool = True) -> list[str]:
     """Name the sources (``raw_<source>``), the star schema tables and the gold
-    datasets as temporary views for ``spark.sql``."""
-    frames = {f"raw_{name}": df for name, df in src.as_dict().items()}
+    datasets as temporary views for ``spark.sql``.
+
+    With ``legacy_names`` the sources and gold views are also registered under
+    the names existing SQL uses for them (``LEGACY_VIEW_NAMES``), so that such
+    queries run unchanged.
+    """
+    sources = src.as_dict()
+    gold_frames = {name: builder(star) for name, builder in gold.GOLD_BUILDERS.items()}
+    frames = {f"raw_{name}": df for name, df in sources.items()}
     frames.update(star.as_dict())
-    frames.update({name: builder(star) for name, builder in gold.GOLD_BUILDERS.items()})
+    frames.update(gold_frames)
     frames["user_kpis_corrected"] = gold.user_kpis(star, fanout=False)
+    if legacy_names:
+        for name, legacy in LEGACY_VIEW_NAMES.items():
+            frames.setdefault(legacy, sources[name] if name in sources else gold_frames[name])
     return register(spark, frames)
 
 

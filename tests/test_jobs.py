@@ -81,3 +81,12 @@ def test_refresh_from_csv_files_gives_the_same_gold_tables_twice(spark, tiny_dir
     parquet_root = tempfile.mkdtemp(prefix="starmart-warehouse-")
     counts = {r.table_name: r.row_count for r in jobs.refresh(spark, load_sources(spark, tiny_dir), parquet_root).collect()}
     assert {n: df.count() for n, df in first.items()} == counts
+
+
+def test_existing_sql_names_resolve(spark, tiny_dir):
+    from starmart.plans import queries as q
+
+    jobs.register_warehouse(spark, load_sources(spark, tiny_dir), q.session_star(spark, tiny_dir))
+    legacy = spark.sql("SELECT COUNT(*) AS n FROM vw_top_10_movies").collect()[0].n
+    assert legacy == q.top_10_movies(spark, tiny_dir).count()
+    assert spark.sql("SELECT COUNT(*) AS n FROM raw_belief_data").collect()[0].n == load_sources(spark, tiny_dir).beliefs.count()
