@@ -33,6 +33,8 @@ FIXED_BITS = 55
 FIXED_LIMIT = 128.0
 LIMB_BITS = 21
 WIDE = "decimal(38,18)"
+# Values from this magnitude on, NaN and infinities are summed as plain doubles.
+WIDE_LIMIT = 1e18
 
 
 def exact_sum(col: Column | str) -> Column:
@@ -40,14 +42,18 @@ def exact_sum(col: Column | str) -> Column:
 
     Doubles under 128 in magnitude (all ratings, predictions and their errors)
     are scaled by 2**55, which is exact, rounded to integers and summed in
-    integer limbs, so their sum is the exact sum of the binary values; other
-    values are summed as 18-decimal numbers. Everything stays in 64-bit
+    integer limbs, so their sum is the exact sum of the binary values; larger
+    values are summed as 18-decimal numbers, and NaN, infinities and values
+    of 1e18 or more as plain doubles (so they propagate as in any sum). Everything stays in 64-bit
     integer arithmetic inside generated code. The result is a struct of
     partial sums: merge several with ``merge_exact_sums`` and convert to a
     double once, at the end, with ``exact_ratio`` or ``exact_value``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    small = F.abs(c) < F.lit(FIXED_LIMIT)
+    magnitude = F.abs(c)
+    odd = F.isnan(c) | (magnitude >= F.lit(WIDE_LIMIT))
+    small = ~odd & (magnitude < F.lit(FIXED_LIMIT))
+    wide = ~odd & (magnitude >= F.lit(FIXED_LIMIT))
     # x * 2**55 is already an integer for |x| >= 0.25; rint only settles the last bit of tinier values
     scaled = F.when(small, F.rint(c * F.lit(float(2**FIXED_BITS))).cast("long"))
     mask = F.lit((1 << LIMB_BITS) - 1)
@@ -55,14 +61,15 @@ def exact_sum(col: Column | str) -> Column:
         F.sum(F.shiftright(scaled, 2 * LIMB_BITS)).alias("high"),
         F.sum(F.shiftright(scaled, LIMB_BITS).bitwiseAND(mask)).alias("mid"),
         F.sum(scaled.bitwiseAND(mask)).alias("low"),
-        F.sum(F.when(~small, c.cast(WIDE))).alias("wide"),
+        F.sum(F.when(wide, c.cast(WIDE))).alias("wide"),
+        F.sum(F.when(odd, c)).alias("odd"),
     )
 
 
 def merge_exact_sums(col: Column | str) -> Column:
     """Aggregate that adds several ``exact_sum`` results exactly."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.struct(*[F.sum(c[f]).alias(f) for f in ("high", "mid", "low", "wide")])
+    return F.struct(*[F.sum(c[f]).alias(f) for f in ("high", "mid", "low", "wide", "odd")])
 
 
 def exact_value(total: Column) -> Column:
@@ -75,8 +82,9 @@ def exact_value(total: Column) -> Column:
     )
     fixed = scaled.cast("double") / F.lit(float(2**FIXED_BITS))
     wide = total["wide"].cast("double")
-    return F.when(fixed.isNull() & wide.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(fixed, F.lit(0.0)) + F.coalesce(wide, F.lit(0.0))
+    odd = total["odd"]
+    return F.when(fixed.isNull() & wide.isNull() & odd.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(fixed, F.lit(0.0)) + F.coalesce(wide, F.lit(0.0)) + F.coalesce(odd, F.lit(0.0))
     )
 
 

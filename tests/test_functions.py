@@ -83,3 +83,17 @@ def test_iso_week_option(spark):
     df = spark.createDataFrame([(d,) for d in days], "d date")
     got = [r.week for r in df.select(*date_parts("d", "iso")).collect()]
     assert got == [d.isocalendar()[1] for d in days]
+
+
+def test_exact_mean_with_outliers_and_non_finite_values(spark):
+    import math
+
+    def mean(values):
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        return df.agg(exact_mean("x")).collect()[0][0]
+
+    assert mean([1.0, 1000.0, None]) == 500.5
+    assert mean([1e300, 1.0]) == 5e299
+    assert math.isnan(mean([1.0, float("nan")]))
+    assert mean([1.0, float("inf")]) == float("inf")
+    assert mean([None]) is None
