@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import quality_rules
+from starmart.llm import bpe_automaton, packing, quality_rules
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +33,20 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         quality_rules.passes(quality_rules.FULL_POLICY).alias("kept"),
         "failures",
     )
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document; return the number of tokens and digests of ids and decoded text."""
+    path = tokenizer_file()
+    rows = bpe_automaton.decode(bpe_automaton.encode(documents(spark, folder), path), path)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens."""
+    return packing.pack(packing.cut(documents(spark, folder), tokenizer_file()))
