@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -87,19 +88,18 @@ class Automaton:
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word given in the vocabulary's symbols, its last one marked as the word's end."""
-        n = len(word)
-        states: list[int | None] = [0] + [None] * n
-        taken: list[tuple[int, int]] = [(0, 0)] * (n + 1)
-        arcs = self.arcs
+        n, arcs, longest = len(word), self.arcs, self.longest
+        states, taken = [0], [(0, 0)]
         for end in range(1, n + 1):
-            for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                state = states[begin]
-                if state is None:
-                    continue
-                arc = arcs.get(word[begin:end] + WORD_END if end == n else word[begin:end])
-                if arc is not None and arc[2][state >> 3] >> (state & 7) & 1:
-                    states[end], taken[end] = arc[1], (begin, arc[0])
-                    break
+            tail = WORD_END if end == n else ""
+            for begin in range(end - 1, max(-1, end - 1 - longest), -1):
+                arc = arcs.get(word[begin:end] + tail)
+                if arc is not None:
+                    state = states[begin]
+                    if arc[2][state >> 3] >> (state & 7) & 1:
+                        states.append(arc[1])
+                        taken.append((begin, arc[0]))
+                        break
         ids, at = [], n
         while at:
             at, token = taken[at]
@@ -124,13 +124,17 @@ class Remembered(dict):
         super().__init__()
         self.make = make
 
-    def __missing__(self, piece: bytes):
+    def __missing__(self, piece):
         if len(self) >= MAX_CACHED:
             self.clear()
-        value = self[piece] = self.make(piece.decode())
+        value = self[piece] = self.make(piece)
         return value
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes white-space-free pieces of text: splits them into words and runs the automaton."""
 
@@ -148,31 +152,24 @@ class Encoder:
         rest = [b for b in range(256) if b not in set(kept)]
         self.symbols = {b: chr(b) for b in kept} | {b: chr(256 + k) for k, b in enumerate(rest)}
         self.labels = automaton.labels | {i: t for t, i in self.special.items()}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.packed = Remembered(lambda piece: np.array(self.encode(piece), np.uint32).tobytes())
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) >= MAX_CACHED:
-                self.known.clear()
-            ids = self.known[word] = tuple(self.automaton.encode(word))
-        return ids
-
-    def _plain(self, piece: str) -> list[int]:
+        self.word = Remembered(lambda word: _pack(self.automaton.encode(word)))
+        self.piece = Remembered(lambda piece: self.encode(piece.decode()))
+
+    def _plain(self, piece: str) -> bytes:
         if _PLAIN.fullmatch(piece):
             words = self.words.findall(piece.lower())
             if not piece.isascii():
                 words = ["".join(map(self.symbols.__getitem__, w.encode())) for w in words]
         else:
             words = [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))]
-        return [i for w in words for i in self._word(w)]
+        return self.word[words[0]] if len(words) == 1 else b"".join(map(self.word.__getitem__, words))
 
-    def encode(self, piece: str) -> list[int]:
+    def encode(self, piece: str) -> bytes:
+        """The piece's ids as little-endian 32-bit integers."""
         if "<|" not in piece or not self.special:
             return self._plain(piece)
         parts = self.at_special.split(piece)
-        return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._plain(p))]
+        return b"".join(_pack([self.special[p]]) if p in self.special else self._plain(p) for p in parts if p)
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -192,35 +189,47 @@ def share(spark: SparkSession, path: str):
     return hashlib.sha256(text.encode()).hexdigest(), spark.sparkContext.broadcast((text, automaton))
 
 
-def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The token ids of every text: ``doc_id`` and ``ids``. ``tokenizer`` is the path of a tokenizer file."""
+def _ids(batch: pa.RecordBatch, encoder: Encoder) -> pa.ListArray:
+    ids = [b"".join(map(encoder.piece.__getitem__, body.split())) for body in as_bytes(batch.column("text"))]
+    ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _labels(column: pa.ListArray, labels: dict[int, str]) -> pa.Array:
+    ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    return pa.array([" ".join(map(labels.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
+    """The token ids of every text: ``doc_id`` and ``ids``.
+
+    ``tokenizer`` is the path of a tokenizer file. With ``decoded``, the ids are
+    decoded again in the same task, into a further column.
+    """
     rows = keyed_texts(docs, doc_id, text)
     name, compiled = share(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = task_encoder(name, compiled).packed
+        encoder = task_encoder(name, compiled)
         for batch in slices(batches):
-            ids = [b"".join(map(packed.__getitem__, body.split())) for body in as_bytes(batch.column("text"))]
-            ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
+            ids = _ids(batch, encoder)
+            more = {"decoded": _labels(ids, encoder.labels)} if decoded else {}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": ids} | more)
 
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the labels of the arcs that the ids name, joined by single spaces."""
+    """``doc_id``, ``ids`` and ``decoded``: the labels of the arcs that the ids name, joined by single spaces."""
     name, compiled = share(encoded.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = task_encoder(name, compiled).labels.__getitem__
+        labels = task_encoder(name, compiled).labels
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                column = part.column("ids")
-                ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
-                texts = [" ".join(map(label, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _labels(part.column("ids"), labels)], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select("doc_id", "ids").schema)
     return encoded.select("doc_id", "ids").mapInArrow(run, f"{fields}, decoded string")

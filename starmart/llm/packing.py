@@ -45,11 +45,11 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_token: int =
     end, width = end_token.to_bytes(4, "little"), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = task_encoder(name, compiled).packed
+        ids_of = task_encoder(name, compiled).piece
         for batch in slices(batches):
             out, owner = [], []
             for row, body in enumerate(as_bytes(batch.column("text"))):
-                ids = b"".join(map(packed.__getitem__, body.split())) + end
+                ids = b"".join(map(ids_of.__getitem__, body.split())) + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     owner.append(row)

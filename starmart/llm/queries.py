@@ -37,8 +37,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; return the number of tokens and digests of ids and decoded text."""
-    path = tokenizer_file()
-    rows = bpe_automaton.decode(bpe_automaton.encode(documents(spark, folder), path), path)
+    rows = bpe_automaton.encode(documents(spark, folder), tokenizer_file(), decoded=True)
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
