@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, packing, quality_rules
+from starmart.llm import bpe_automaton, packing, quality_rules, simhash
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -49,3 +49,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return packing.pack(packing.cut(documents(spark, folder), tokenizer_file()))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(documents(spark, folder), shingle=4, distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
