@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, packing, quality_rules, simhash
+from starmart.llm import bpe_automaton, packing, quality_rules, repeats, simhash
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -55,3 +55,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(documents(spark, folder), shingle=4, distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated string of 100 bytes takes from each document."""
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return repeats.remove_repeats(documents(spark, folder), length=100).select(
+        "doc_id",
+        (F.octet_length("kept") + gone).cast("long").alias("n_bytes"),
+        gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
