@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, packing, quality_rules, repeats, simhash
+from starmart.llm import bpe_automaton, lines, packing, quality_rules, repeats, simhash
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -67,3 +67,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of three lines or more that occurred earlier."""
+    return lines.remove_lines(documents(spark, folder), run=3).select("doc.doc_id", "text", "n_lines", "n_removed")
