@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, lines, packing, quality_rules, repeats, simhash
+from starmart.llm import bpe_automaton, lines, packing, pu_quality, quality_rules, repeats, simhash
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -72,3 +72,16 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines or more that occurred earlier."""
     return lines.remove_lines(documents(spark, folder), run=3).select("doc.doc_id", "text", "n_lines", "n_removed")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, learned without the labels of a held-out quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(~held_out).where("quality IS NOT NULL")
+    # The labelled rows are a fair draw, so their share of good ones estimates the class prior.
+    prior = labels.agg(F.avg("quality")).first()[0]
+    prior = 0.5 if prior is None else min(max(prior, 0.05), 0.95)
+    model = pu_quality.train(docs.where(~held_out), labels.where("quality = 1"), prior)
+    scored = pu_quality.score(docs, model, prior)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
