@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, lines, packing, pu_quality, quality_rules, repeats, simhash
+from starmart.llm import bpe_automaton, lines, masked_lm, packing, pu_quality, quality_rules, repeats, simhash
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -61,7 +61,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 100 bytes takes from each document."""
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return repeats.remove_repeats(documents(spark, folder), length=100).select(
-        "doc_id",
+        "doc.doc_id",
         (F.octet_length("kept") + gone).cast("long").alias("n_bytes"),
         gone.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
@@ -85,3 +85,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = pu_quality.train(docs.where(~held_out), labels.where("quality = 1"), prior)
     scored = pu_quality.score(docs, model, prior)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The pseudo-log-likelihood of every document under a model trained on all of them."""
+    return masked_lm.score(documents(spark, folder))

@@ -269,7 +269,13 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return found.union(later.select("doc_id", "place"))
 
 
-def _cut(length: int):
+def _whole_characters(body: bytes, gone: np.ndarray) -> np.ndarray:
+    """Extend the removed bytes to all bytes of the characters they belong to."""
+    starts = (np.frombuffer(body, np.uint8) & 0xC0) != 0x80
+    return np.maximum.reduceat(gone, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+
+
+def _cut(length: int, characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, spans = [], []
@@ -285,30 +291,44 @@ def _cut(length: int):
                 np.add.at(edge, first, 1)
                 np.add.at(edge, first + (values[a:b] & 0xFF) + length, -1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if characters:
+                    gone = _whole_characters(body, gone)
                 turns = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                 spans.append([{"start": int(x), "end": int(y)} for x, y in zip(turns[::2], turns[1::2])])
                 kept.append(np.frombuffer(body, np.uint8)[~gone].tobytes())
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("check"), pa.array(spans, kind), pa.array(kept, pa.binary())], ["doc_id", "check", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(spans, kind), pa.array(kept, pa.binary())], ["doc", "removed", "kept"])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, the ``removed`` byte spans (start, end) and the ``kept`` bytes of every row's text.
+def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
+    """Each row's other columns as a struct ``doc``, the ``removed`` byte spans (start, end) of its text and the ``kept`` bytes.
 
-    ``length`` is 8 to 255 bytes. A check value of the text, ``check``, tells apart rows that share an id.
+    ``length`` is 8 to 255 bytes. With ``characters``, a character that loses a
+    byte goes as a whole, so that the kept bytes are text again.
     """
     if not 8 <= length <= 255:
         raise ValueError("the length must be 8 to 255 bytes")
     work_root(docs.sparkSession)
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), body.alias("text"), F.crc32(body).bitwiseAND(F.lit(0x7FFF)).alias("check"))
-    spans = _repeated_spans(texts, length).groupBy("doc_id", F.shiftright("place", _TEXT).alias("check"))
+    texts = docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"),
+        body.alias("text"),
+        F.crc32(body).bitwiseAND(F.lit(0x7FFF)).alias("check"),  # tells apart rows that share an id
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc"),
+    )
+    spans = _repeated_spans(texts.select("doc_id", "text", "check"), length)
+    spans = spans.groupBy("doc_id", F.shiftright("place", _TEXT).alias("check"))
     spans = spans.agg(F.collect_list("place").alias("places"))  # bounded by the document's length
     same = texts["doc_id"].eqNullSafe(spans["doc_id"]) & (texts["check"] == spans["check"])
-    rows = texts.join(spans, same, "left").select(
-        texts["doc_id"], texts["check"], "text", F.coalesce("places", F.array().cast("array<bigint>")).alias("places")
-    )
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_cut(length), f"doc_id {kind}, check long, removed array<struct<start: long, end: long>>, kept binary")
+    none = F.array().cast("array<bigint>")
+    rows = texts.join(spans, same, "left").select("doc", "text", F.coalesce("places", none).alias("places"))
+    kind = texts.schema["doc"].dataType.simpleString()
+    return rows.mapInArrow(_cut(length, characters), f"doc {kind}, removed array<struct<start: bigint, end: bigint>>, kept binary")
+
+
+def drop_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents, with their own columns, without repeated strings."""
+    rows = remove_repeats(docs, length, doc_id, text, characters=True)
+    return rows.select(*[F.col("kept").cast("string").alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
