@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import lines, packing, quality_rules, repeats, simhash
+from starmart.llm.filters import keep_rows
 from starmart.llm.queries import documents, tokenizer_file
 from starmart.session import new_work_dir
 
@@ -18,7 +19,7 @@ from starmart.session import new_work_dir
 def _with_text(docs: DataFrame) -> DataFrame:
     """Only documents with text left, their stated length brought up to date."""
     sized = docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return sized.where(F.trim("text", F.lit(quality_rules.SPACES)) != "")
+    return keep_rows(sized, F.trim("text", F.lit(quality_rules.SPACES)) != "")
 
 
 def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

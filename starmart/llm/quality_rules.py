@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.filters import keep_rows
+
 # Words are separated by a space or by the control characters tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 _SPACE_RUN = "[ \\t-\\r]+"
@@ -132,7 +134,7 @@ def passes(policy: Policy, rules: tuple[Rule, ...] = RULES, failures: str = "fai
 
 def keep_passing(docs: DataFrame, policy: Policy = FULL_POLICY, text: str = "text") -> DataFrame:
     """The documents that pass the policy, with their own columns only."""
-    return ledger(docs, text=text).where(passes(policy)).select("doc.*")
+    return keep_rows(ledger(docs, text=text).select("doc", "failures"), passes(policy)).select("doc.*")
 
 
 def ablation(ledger_rows: DataFrame, policies: list[Policy], rules: tuple[Rule, ...] = RULES) -> DataFrame:
