@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 MICROS_PER_DAY = 86_400_000_000
 
 # A watch date is accepted only in this shape: four-digit year, then month and day of one or two digits.
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def utc_date(col: Column | str, dtype: T.DataType | None = None) -> Column:
@@ -21,7 +21,9 @@ def utc_date(col: Column | str, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.TimestampNTZType):
         return F.to_date(c)
-    days = F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int")
+    # Whole numbers only: a double cannot hold the microseconds of far-future instants.
+    micros = F.unix_micros(c)
+    days = ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OVERFLOW = "_extra_fields"
+RECORD = "_record"
 
 # Reader options for the source files: header row, RFC 4180 quoting with doubled quotes,
 # white space kept as written.
@@ -49,12 +49,13 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField(OVERFLOW, T.StringType())])
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField(RECORD, T.StringType())])
 
 
 def read_text_fields(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Every declared field as text, plus the overflow column, in file order."""
+    """Every declared field as text, plus the whole record where it has another number of fields."""
     reader = spark.read.schema(_text_schema(schema)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    reader = reader.option("columnNameOfCorruptRecord", RECORD)
     return reader.csv(path)
 
 
@@ -75,7 +76,10 @@ def check_fields(schema: T.StructType) -> Checked:
         typed.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
             failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"unparseable {f.name}")))
-    failures.append(F.when(F.col(OVERFLOW).isNotNull(), F.lit("extra fields")))
+    # Short records are allowed. Every comma outside quotes starts another field, empty or not.
+    unquoted = F.regexp_replace(RECORD, '"[^"]*"', "")
+    commas = F.char_length(unquoted) - F.char_length(F.replace(unquoted, F.lit(","), F.lit("")))
+    failures.append(F.when(commas >= len(schema.fields), F.lit("extra fields")))
     reason = F.concat_ws("; ", *failures)
     return Checked(typed, reason != F.lit(""), reason)
 
@@ -117,17 +121,18 @@ def read_quarantined(
 ) -> DataFrame:
     """The bad records of a source file, kept as text.
 
-    Columns: source, file, reason, fields (the declared fields as written,
-    followed by the first extra field if any).
+    Columns: source, file, reason, fields (the declared fields as written) and
+    record (the whole text of a record whose number of fields differs).
     """
     raw = read_text_fields(spark, path, schema, multi_line)
     checked = check_fields(schema)
-    fields = F.array(*[F.col(f.name) for f in schema.fields], F.col(OVERFLOW))
+    fields = F.array(*[F.col(f.name) for f in schema.fields])
     return raw.where(checked.bad).select(
         F.lit(source).alias("source"),
         F.input_file_name().alias("file"),
         checked.reason.alias("reason"),
         fields.alias("fields"),
+        F.col(RECORD).alias("record"),
     )
 
 

@@ -25,13 +25,13 @@ def _run(spark: SparkSession, aggregated: DataFrame, label: str) -> DataFrame:
 
 def stream_monthly_ratings(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Running count of both cohorts' ratings per calendar month, read as one stream."""
-    history = read_stream(spark, table_pattern(sources_dir, "rating_history"), RATINGS, files_per_batch=1)
-    additional = read_stream(spark, table_pattern(sources_dir, "additional_ratings"), RATINGS, files_per_batch=1)
+    history = read_stream(spark, table_pattern(sources_dir, "rating_history"), RATINGS)
+    additional = read_stream(spark, table_pattern(sources_dir, "additional_ratings"), RATINGS)
     result = _run(spark, monthly_counts(history.unionByName(additional)), "stream-monthly")
     return result.orderBy("year", "month")
 
 
 def stream_recommendation_quality(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Running MAE, RMSE, bias and accuracy rate of the system's predictions, beliefs read as a stream."""
-    beliefs = read_stream(spark, table_pattern(sources_dir, "beliefs"), BELIEFS, files_per_batch=1)
+    beliefs = read_stream(spark, table_pattern(sources_dir, "beliefs"), BELIEFS)
     return _run(spark, running_prediction_error(beliefs), "stream-quality")

@@ -97,3 +97,12 @@ def test_exact_mean_with_outliers_and_non_finite_values(spark):
     assert math.isnan(mean([1.0, float("nan")]))
     assert mean([1.0, float("inf")]) == float("inf")
     assert mean([None]) is None
+
+
+def test_dates_of_extreme_instants_and_trailing_breaks(spark):
+    from starmart.functions.calendar import strict_date, utc_date
+
+    row = spark.sql(
+        "SELECT timestamp'9999-12-31 23:59:59.999999' AS last, timestamp'1969-12-31 23:59:59.999999' AS early, '2023-05-04\\n' AS text"
+    ).select(utc_date("last").cast("string"), utc_date("early").cast("string"), strict_date("text")).first()
+    assert tuple(row) == ("9999-12-31", "1969-12-31", None)

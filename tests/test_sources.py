@@ -91,3 +91,18 @@ def test_columns_bind_by_position_not_header_name(spark):
     row = read_raw(spark, folder, SCHEMA).collect()[0]
     assert (row.id, row.title, row.score, row.n) == ("7", "A, B", 2.5, 9)
     assert row.ts == datetime.datetime(2023, 1, 1)
+
+
+def test_any_extra_field_sets_a_record_aside_whole(spark, tmp_path):
+    # Made-up records: an empty extra field before a filled one, three extra fields, a short one and a quoted comma.
+    lines = ["movieId,title,genres", "1,A,Drama,,lost", "2,B,Drama,x,y,z", "3,C", '4,"D, E",Drama', "5,F,,"]
+    (tmp_path / "movies.csv").write_text("\n".join(lines) + "\n")
+    from starmart.sources.csv import read_quarantined, read_raw
+    from starmart.sources.schemas import SOURCE_SCHEMAS
+
+    for multi_line in (True, False):
+        args = (spark, str(tmp_path / "movies.csv"), SOURCE_SCHEMAS["movies"])
+        aside = read_quarantined(*args, "movies", multi_line=multi_line).collect()
+        assert sorted(r.record for r in aside) == ["1,A,Drama,,lost", "2,B,Drama,x,y,z", "5,F,,"]
+        good = read_raw(*args, on_bad_row="quarantine", multi_line=multi_line).collect()
+        assert sorted(r.movieId for r in good) == ["3", "4"]
