@@ -31,7 +31,7 @@ OWN_CLASSES, SHARED_CLASSES = 192, 64
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
-MASK_EVERY, ROUNDS, PART = 16, 2, 2048
+MASK_EVERY, ROUNDS, PART, STEP = 16, 2, 2048, 128
 _SHAPES = ((CLASSES + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 MAX_CACHED = 400_000
 
@@ -87,8 +87,8 @@ def _forward(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> t
 
 def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], rate: float = 0.03) -> None:
     """One pass of adaptive gradient steps over the masked positions, in place."""
-    for first in range(0, len(at), 512):
-        part = at[first : first + 512]
+    for first in range(0, len(at), STEP):
+        part = at[first : first + STEP]
         context, x, h, logs = _forward(tokens, part, weights)
         slope = np.exp(logs)
         slope[np.arange(len(part)), tokens[part]] -= 1
