@@ -1,6 +1,6 @@
 """Command-line entry point for the warehouse jobs.
 
-    python -m starmart refresh  --sources <folder> --root <warehouse> [--gate] [--run-id ID] [--csv]
+    python -m starmart refresh  --sources <folder> --root <warehouse> [--gate [--allow-source-faults]] [--run-id ID] [--csv]
     python -m starmart report   --sources <folder> [--failed-only]
     python -m starmart dataset  --sources <folder> --name top_10_movies [--out <folder>]
 
@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--sources", required=True, help="folder holding <source>.parquet")
     r.add_argument("--root", required=True, help="warehouse folder")
     r.add_argument("--gate", action="store_true", help="publish only if every quality check passes")
+    r.add_argument("--allow-source-faults", action="store_true", help="let the gate block on faults of the build only")
     r.add_argument("--run-id", default=None, help="resume this run instead of starting a new one")
     r.add_argument("--csv", action="store_true", help="sources are <name>.csv files rather than Parquet")
     q = sub.add_parser("report", help="print the quality report")
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         try:
             src = load_csv_sources(spark, args.sources) if args.csv else load_sources(spark, args.sources)
-            counts = jobs.refresh(spark, src, args.root, gate=args.gate, run_id=args.run_id)
+            counts = jobs.refresh(spark, src, args.root, gate=args.gate, allow_source_faults=args.allow_source_faults, run_id=args.run_id)
         except jobs.QualityGateError as exc:
             print(exc, file=sys.stderr)
             return 2

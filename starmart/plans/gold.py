@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.rounding import round_half_away
 from starmart.operators.metrics import (
     entity_kpis,
     error_by_tag,
@@ -190,3 +191,20 @@ def error_by_study_month(star: StarSchema) -> DataFrame:
     return err.orderBy(F.col("month_idx").asc_nulls_first()).select(
         "month_idx", "mae", "rmse", "bias", "accuracy_rate", F.col("n").alias("total_predictions")
     )
+
+
+def recommendation_acceptance(star: StarSchema) -> DataFrame:
+    """Per calendar month: recommendations served, and how many of them the user rated later.
+
+    Ratings are reduced to the latest per user and movie before the join, so
+    every recommendation meets one row at most.
+    """
+    pair = ["user_sk", "movie_sk"]
+    rated = star.fact_user_rating.groupBy(*pair).agg(F.max("rating_timestamp").alias("last_rated"))
+    later = star.fact_recommendation.join(rated, pair).where(F.col("last_rated") > F.col("recommendation_timestamp"))
+    accepted = later.groupBy("date_sk").agg(F.count(F.lit(1)).alias("accepted"))
+    served = star.fact_recommendation.groupBy("date_sk").agg(F.count(F.lit(1)).alias("served"))
+    months = served.join(accepted, "date_sk", "left").join(star.dim_date, "date_sk").groupBy("year", "month")
+    totals = months.agg(F.sum("served").alias("recommendations"), F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"))
+    rate = F.col("accepted") / F.col("recommendations")
+    return totals.withColumn("acceptance_rate", round_half_away(rate, 4)).orderBy("year", "month")

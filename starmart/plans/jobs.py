@@ -3,11 +3,11 @@ refresh everything in one consistent run, and expose it all to SQL.
 
 A refresh writes every table of a run into its own folder,
 ``<root>/runs/run=<id>/<table>/attempt=<a>``, records each finished table in
-the run's progress log and publishes the run by writing one record to
+the run's progress log and publishes the run by writing one file to
 ``<root>/published/<id>`` once all sixteen tables are stored (and, with the gate
-on, the quality report passed). Readers resolve tables through the newest
-published run, so they see the complete previous set until the new one is
-published. A stopped run is resumed by calling ``refresh`` again with its run
+on, the quality report passed). Readers resolve each table through the newest
+run that published it, so they see the complete previous set until the new one
+is published. Jobs that store only some of the tables publish them the same way. A stopped run is resumed by calling ``refresh`` again with its run
 id: finished tables are kept, unfinished ones are written again into fresh
 attempt folders, and facts are always built from the dimensions stored for
 the same run.
@@ -20,21 +20,19 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans import gold
-from starmart.plans.report import quality_report
+from starmart.plans.report import build_report, gate_failures, quality_report
 from starmart.plans.star import (
+    DIMENSION_BUILDERS,
     DIMENSIONS,
+    FACT_BUILDERS,
     FACTS,
     Dimensions,
     StarSchema,
-    build_dim_date,
-    build_dim_movie,
-    build_dim_user,
-    build_facts,
 )
 from starmart.session import run_jobs
 from starmart.sources.store import append_record, register, write_version
@@ -50,6 +48,8 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
 ])
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -97,6 +97,25 @@ class Run:
         append_record(self.spark, f"{self.folder}/progress/{name}", [(name, path, rows, _now())], PROGRESS_SCHEMA)
         return path, rows
 
+    def publish(self, tables: dict[str, tuple[str, int]]) -> DataFrame:
+        """Make stored tables the current ones of their names, all at once; one row per table with its rows."""
+        now = _now()
+        # one record folder per run, so that two runs publishing at once never write the same folder
+        records = [(self.run_id, name, path, now) for name, (path, _) in tables.items()]
+        append_record(self.spark, f"{self.root.rstrip('/')}/published/{self.run_id}", records, PUBLISHED_SCHEMA)
+        return self.spark.createDataFrame([(name, rows) for name, (_, rows) in tables.items()], COUNTS_SCHEMA)
+
+
+def new_run(spark: SparkSession, root: str) -> Run:
+    return Run(spark, root, _now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8])
+
+
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Store tables, replacing what their names held before; one row per table with its rows."""
+    run = new_run(spark, root)
+    stored = run_jobs({name: (lambda name=name, build=build: run.store(name, build())) for name, build in tables.items()})
+    return run.publish({name: stored[name] for name in tables})
+
 
 def _stored(spark: SparkSession, paths: dict[str, tuple[str, int]], names) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(paths[n][0]) for n in names}
@@ -107,6 +126,7 @@ def refresh(
     src: RawSources,
     root: str,
     gate: bool = False,
+    allow_source_faults: bool = False,
     run_id: str | None = None,
     on_table_written: Callable[[str], None] | None = None,
 ) -> DataFrame:
@@ -116,11 +136,13 @@ def refresh(
     nine gold tables, then publishes the run. With ``gate`` on, a quality
     report with any failing row stops the run before the gold tables and
     raises ``QualityGateError``; the previously published run stays current.
+    With ``allow_source_faults`` the gate blocks on faults of the build only
+    (see ``build_report``), so faulty source rows alone do not stop a run.
     Pass the ``run_id`` of a stopped run to resume it. ``on_table_written`` is
     called with each table name once that table is stored. Returns one row
     per stored table with its row count.
     """
-    run = Run(spark, root, run_id or (_now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]))
+    run = Run(spark, root, run_id) if run_id else new_run(spark, root)
     done = run.finished()
 
     def ensure_all(builders: dict[str, Callable[[], DataFrame]]) -> None:
@@ -134,88 +156,69 @@ def refresh(
 
         done.update(run_jobs({name: (lambda name=name, build=build: store(name, build)) for name, build in todo.items()}))
 
-    dim_builders = {
-        "dim_movie": lambda: build_dim_movie(src.movies),
-        "dim_user": lambda: build_dim_user(src),
-        "dim_date": lambda: build_dim_date(src),
-    }
-    ensure_all(dim_builders)
+    ensure_all({name: (lambda build=build: build(src)) for name, build in DIMENSION_BUILDERS.items()})
     stored_dims = _stored(spark, done, DIMENSIONS)
-    dims = Dimensions(
-        stored_dims["dim_movie"],
-        stored_dims["dim_user"],
-        stored_dims["dim_date"],
-        movie_rows=done["dim_movie"][1],
-        user_rows=done["dim_user"][1],
-    )
-    facts = build_facts(src, dims)
-    ensure_all({name: (lambda name=name: facts[name]) for name in FACTS})
+    dims = Dimensions(**stored_dims, movie_rows=done["dim_movie"][1], user_rows=done["dim_user"][1])
+    ensure_all({name: (lambda build=build: build(src, dims)) for name, build in FACT_BUILDERS.items()})
     star = StarSchema(**stored_dims, **_stored(spark, done, FACTS))
 
     report = {"dq_report": lambda: quality_report(star, src)}
     gold_tables = {name: (lambda builder=builder: builder(star)) for name, builder in gold.GOLD_BUILDERS.items()}
     if gate:
         ensure_all(report)
-        failed = spark.read.parquet(done["dq_report"][0]).where(~F.col("passed")).limit(1).count()
-        if failed:
+        checked = spark.read.parquet(done["dq_report"][0])
+        if allow_source_faults:
+            checked = build_report(checked, src)
+        if not gate_failures(checked).isEmpty():
             raise QualityGateError(f"quality report of run {run.run_id} has failing checks; nothing published")
         ensure_all(gold_tables)
     else:
         # without a gate the report and the gold tables do not depend on each other
         ensure_all({**report, **gold_tables})
 
-    # one record folder per run, so that two runs publishing at once never write the same folder
-    append_record(spark, f"{root.rstrip('/')}/published/{run.run_id}", [(run.run_id, _now())], PUBLISHED_SCHEMA)
-    return spark.createDataFrame([(n, done[n][1]) for n in WAREHOUSE_TABLES], COUNTS_SCHEMA)
+    return run.publish({name: done[name] for name in WAREHOUSE_TABLES})
 
 
-def published_run(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest published run under ``root``, or None."""
+def _published(spark: SparkSession, root: str, newest: Column, by: tuple[str, ...] = ()) -> list[Row]:
+    """The newest value among the published records, per table if ``by`` says so."""
     try:
         log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root.rstrip('/')}/published/*")
-        latest = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
+        return log.groupBy(*by).agg(F.max_by(newest, F.struct("published_at", "run_id")).alias("newest")).collect()
     except Exception as exc:
         if _missing(exc):
-            return None
+            return []
         raise
-    return latest[0].run_id if latest else None
+
+
+def published_run(spark: SparkSession, root: str) -> str | None:
+    """Id of the newest published run under ``root``, or None."""
+    found = _published(spark, root, F.col("run_id"))
+    return found[0].newest if found else None
 
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of the newest published run, by name."""
-    run_id = published_run(spark, root)
-    if run_id is None:
-        return {}
-    done = Run(spark, root, run_id).finished()
-    return {name: spark.read.parquet(done[name][0]) for name in WAREHOUSE_TABLES if name in done}
-
-
-def store_star_schema_run(spark: SparkSession, src: RawSources, root: str) -> DataFrame:
-    """Store the three dimensions and three facts of one run; one row per table with its rows."""
-    run = Run(spark, root, _now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8])
-    builders = {
-        "dim_movie": lambda: build_dim_movie(src.movies),
-        "dim_user": lambda: build_dim_user(src),
-        "dim_date": lambda: build_dim_date(src),
-    }
-    done = run_jobs({name: (lambda name=name: run.store(name, builders[name]())) for name in DIMENSIONS})
-    stored = _stored(spark, done, DIMENSIONS)
-    facts = build_facts(
-        src,
-        Dimensions(
-            stored["dim_movie"], stored["dim_user"], stored["dim_date"],
-            movie_rows=done["dim_movie"][1], user_rows=done["dim_user"][1],
-        ),
-    )
-    done.update(run_jobs({name: (lambda name=name: run.store(name, facts[name])) for name in FACTS}))
-    return spark.createDataFrame([(n, done[n][1]) for n in DIMENSIONS + FACTS], COUNTS_SCHEMA)
+    """The current contents of every published table, by name."""
+    return {r.table_name: spark.read.parquet(r.newest) for r in _published(spark, root, F.col("path"), ("table_name",))}
+
+
+def publish_star_schema(spark: SparkSession, src: RawSources, root: str) -> DataFrame:
+    """Store the three dimensions and three facts, replacing earlier ones; one row per table with its rows."""
+    run = new_run(spark, root)
+    done = run_jobs({name: (lambda name=name: run.store(name, DIMENSION_BUILDERS[name](src))) for name in DIMENSIONS})
+    dims = Dimensions(**_stored(spark, done, DIMENSIONS), movie_rows=done["dim_movie"][1], user_rows=done["dim_user"][1])
+    done |= run_jobs({name: (lambda name=name: run.store(name, FACT_BUILDERS[name](src, dims))) for name in FACTS})
+    return run.publish(done)
 
 
 def publish_gold(spark: SparkSession, star: StarSchema, root: str) -> DataFrame:
-    """Store the nine gold datasets computed from ``star``; one row per table with its rows."""
-    run = Run(spark, root, _now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8])
-    stored = run_jobs({name: (lambda builder=builder, name=name: run.store(name, builder(star))) for name, builder in gold.GOLD_BUILDERS.items()})
-    return spark.createDataFrame([(name, stored[name][1]) for name in gold.GOLD_TABLES], COUNTS_SCHEMA)
+    """Store the nine gold datasets computed from ``star``, replacing earlier ones; one row per table with its rows."""
+    return publish_tables(spark, root, {name: (lambda name=name: gold.GOLD_BUILDERS[name](star)) for name in gold.GOLD_TABLES})
+
+
+def publish_report(spark: SparkSession, star: StarSchema, src: RawSources, root: str) -> DataFrame:
+    """Store the quality report as table ``dq_report``, replacing the earlier one, and read it back."""
+    publish_tables(spark, root, {"dq_report": lambda: quality_report(star, src)})
+    return published_tables(spark, root)["dq_report"]
 
 
 # Names under which existing SQL against the warehouse knows the sources and the gold views.

@@ -1,9 +1,9 @@
 """Every warehouse dataset as a function of ``(spark, sources_dir)``.
 
 ``sources_dir`` holds the six sources as ``<name>.parquet``. The star schema
-is built once per session and sources folder (see ``session_star``) and then
-shared by every function here, so asking for several datasets reads and
-numbers the sources only once.
+is shared by every function here and built table by table as needed (see
+``session_star``), so asking for several datasets reads and numbers the
+sources only once, until a source file changes.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import checks, gold, jobs, recommender, report
 from starmart.plans.star import session_star
-from starmart.session import new_work_dir
-from starmart.sources import store
 from starmart.sources.tables import load_sources
 
 
@@ -263,26 +261,15 @@ def approx_key_coverage(spark: SparkSession, sources_dir: str) -> DataFrame:
     return report.estimated_key_coverage(session_star(spark, sources_dir))
 
 
-def star_schema_build(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Store the star schema of the sources in a fresh warehouse folder; rows per table."""
-    return jobs.store_star_schema_run(spark, load_sources(spark, sources_dir), new_work_dir(spark, "warehouse"))
+def quality_gate_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The quality checks that fail only when the build itself is at fault."""
+    src = load_sources(spark, sources_dir)
+    return report.build_report(report.quality_report(session_star(spark, sources_dir), src), src)
 
 
-def gold_publish(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Store the nine gold datasets in a fresh warehouse folder; rows per table."""
-    return jobs.publish_gold(spark, session_star(spark, sources_dir), new_work_dir(spark, "warehouse"))
-
-
-def warehouse_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Rebuild and publish the whole warehouse in a fresh folder; rows per table."""
-    return jobs.refresh(spark, load_sources(spark, sources_dir), new_work_dir(spark, "warehouse"))
-
-
-def table_replace(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Store the movie catalog as a table, replacing its contents, and read it back."""
-    root = new_work_dir(spark, "tables")
-    store.replace_table(load_sources(spark, sources_dir).movies, root, "movies")
-    return store.read_table(spark, root, "movies")
+def recommendation_acceptance(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Monthly share of served recommendations that the user went on to rate."""
+    return gold.recommendation_acceptance(session_star(spark, sources_dir))
 
 
 def sql_over_views(spark: SparkSession, sources_dir: str) -> DataFrame:

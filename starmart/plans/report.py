@@ -14,6 +14,8 @@ coverage pair pass when the fact count is at most the dimension count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +206,64 @@ def quality_report(star: StarSchema, src: RawSources) -> DataFrame:
     )
 
 
+# Checks that a build can fail on its own, by metric where only some of a check's numbers are meant.
+_BUILD_CHECKS = {
+    "dq_movie_dup_sk", "dq_user_dup_id", "dq_user_dup_sk", "dq_date_dup_date", "dq_date_dup_sk",
+    "dq_rating_null_fks", "dq_belief_null_fks", "dq_rec_null_fks",
+    "dq_movie_parity", "dq_user_parity", "dq_date_parity", "dq_rating_parity", "dq_belief_parity", "dq_rec_parity",
+    "dq_user_coverage", "dq_movie_coverage", "dq_date_coverage",
+    "dq_orphan_users", "dq_orphan_movies", "dq_orphan_dates",
+}
+_BUILD_METRICS = {"dq_movie_nulls": "null_movie_sk", "dq_user_nulls": "null_user_sk", "dq_date_nulls": "null_date_sk"}
+
+
+def _unresolvable_keys(src: RawSources) -> DataFrame:
+    """How many NULL keys of each kind the source rows account for: ``check_name``, ``metric``, ``allowed``.
+
+    A catalog id listed n times turns a source row into n fact rows, so its
+    missing user or time counts n times.
+    """
+    facts = {
+        "dq_rating_null_fks": (src.rating_history, src.additional_ratings),
+        "dq_belief_null_fks": (src.beliefs,),
+        "dq_rec_null_fks": (src.recommendations,),
+    }
+    sources = [df.select(F.lit(check).alias("check_name"), "userId", "movieId", "tstamp") for check, dfs in facts.items() for df in dfs]
+    per_movie = reduce(DataFrame.union, sources).groupBy("check_name", "movieId").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("userId").isNull()).alias("no_user"),
+        F.count_if(F.col("tstamp").isNull()).alias("no_time"),
+    )
+    listed = src.movies.groupBy("movieId").agg(F.count(F.lit(1)).alias("listed"))
+    copies = F.coalesce("listed", F.lit(1))
+    allowed = per_movie.join(listed, "movieId", "left").groupBy("check_name").agg(
+        F.sum(F.col("no_user") * copies).alias("null_user_sk"),
+        F.sum(F.when(F.col("listed").isNull(), F.col("rows")).otherwise(0)).alias("null_movie_sk"),
+        F.sum(F.col("no_time") * copies).alias("null_date_sk"),
+    )
+    return allowed.unpivot("check_name", list(_FK), "metric", "allowed")
+
+
+def build_report(report: DataFrame, src: RawSources) -> DataFrame:
+    """The rows of a quality report that tell faults of the build from faults of the source data.
+
+    Two rules are wider than in the full report. Parity checks pass when the
+    table holds at least as many rows as the source, as repeated catalog ids
+    and missing values rightly add rows. NULL keys of facts pass when source
+    values that are missing, or movies not in the catalog, account for them.
+    """
+    metric = F.coalesce(*[F.when(F.col("check_name") == check, F.lit(m)) for check, m in _BUILD_METRICS.items()])
+    kept = report.where(F.col("check_name").isin(*_BUILD_CHECKS) | (F.col("metric") == metric))
+    source = F.col("metric").startswith("raw_")
+    parity = kept.where(F.col("check_name").endswith("_parity")).groupBy("check_name").agg(
+        (F.max(F.when(~source, F.col("observed"))) >= F.max(F.when(source, F.col("observed")))).alias("grown")
+    )
+    judged = kept.join(F.broadcast(parity), "check_name", "left").join(F.broadcast(_unresolvable_keys(src)), ["check_name", "metric"], "left")
+    explained = F.col("observed") <= F.coalesce("allowed", F.lit(0))
+    passed = F.when(F.col("check_name").endswith("_null_fks"), explained).otherwise(F.coalesce("grown", "passed"))
+    return judged.select("check_name", "metric", "observed", passed.alias("passed"))
+
+
 def gate_failures(report: DataFrame) -> DataFrame:
     """The report rows that did not pass."""
     return report.where(~F.col("passed"))
@@ -221,4 +281,4 @@ def estimated_key_coverage(star: StarSchema, lg_k: int = 16) -> DataFrame:
     return approx_key_coverage(facts, dims, lg_k)
 
 
-__all__ = ["estimated_key_coverage", "gate_failures", "quality_report"]
+__all__ = ["build_report", "estimated_key_coverage", "gate_failures", "quality_report"]

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import threading
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from starmart.functions import date_parts, strict_date, utc_date
 from starmart.operators.keys import dense_key, small_dense_key
 from starmart.operators.lookup import lookup_key
 from starmart.session import new_work_dir, run_jobs, session_key
-from starmart.sources.tables import RawSources, load_sources
+from starmart.sources.tables import RawSources, folder_state, load_sources
 
 DIMENSIONS = ("dim_movie", "dim_user", "dim_date")
 FACTS = ("fact_user_rating", "fact_belief", "fact_recommendation")
@@ -141,61 +141,69 @@ def build_fact_recommendation(src: RawSources, dims: Dimensions) -> DataFrame:
     )
 
 
-def build_dimensions(src: RawSources) -> Dimensions:
-    """The three dimensions as lazy frames (dim_movie and dim_user are checkpointed)."""
-    return Dimensions(build_dim_movie(src.movies), build_dim_user(src), build_dim_date(src))
+DIMENSION_BUILDERS = {
+    "dim_movie": lambda src: build_dim_movie(src.movies),
+    "dim_user": build_dim_user,
+    "dim_date": build_dim_date,
+}
+FACT_BUILDERS = {
+    "fact_user_rating": build_fact_user_rating,
+    "fact_belief": build_fact_belief,
+    "fact_recommendation": build_fact_recommendation,
+}
 
 
-def build_facts(src: RawSources, dims: Dimensions) -> dict[str, DataFrame]:
-    return {
-        "fact_user_rating": build_fact_user_rating(src, dims),
-        "fact_belief": build_fact_belief(src, dims),
-        "fact_recommendation": build_fact_recommendation(src, dims),
-    }
+class StoredStar(StarSchema):
+    """The star schema of one set of sources, each table built and stored when it is first asked for.
 
+    A table reads only the sources it is made of. Facts are built from the
+    dimensions stored here, so their keys always refer to them.
+    """
 
-def store_star_schema(spark: SparkSession, src: RawSources, folder: str) -> StarSchema:
-    """Build the star schema and store it as Parquet under ``folder``.
+    def __init__(self, spark: SparkSession, src: RawSources, folder: str):
+        self._spark, self._src, self._folder = spark, src, folder.rstrip("/")
+        self._locks = {name: threading.Lock() for name in TABLES}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        with self._locks[name]:
+            if name not in self.__dict__:
+                path = f"{self._folder}/{name}"
+                self._build(name).write.parquet(path)
+                self.__dict__[name] = self._spark.read.parquet(path)
+        return self.__dict__[name]
+
+    def _build(self, name: str) -> DataFrame:
+        if name in DIMENSIONS:
+            return DIMENSION_BUILDERS[name](self._src)
+        return FACT_BUILDERS[name](self._src, self._dimensions)
+
+    @cached_property
+    def _dimensions(self) -> Dimensions:
+        dims = self._together(DIMENSIONS)
+        return Dimensions(**dims, movie_rows=dims["dim_movie"].count(), user_rows=dims["dim_user"].count())
+
+    def _together(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
+        return run_jobs({name: (lambda name=name: getattr(self, name)) for name in names})
 
-    Dimensions are written first (concurrently) and the facts are built from
-    the stored dimensions (also written concurrently), so every fact key
-    refers to the dimensions of this build. Returns frames over the stored
-    tables.
-    """
-    base = folder.rstrip("/")
-    builders = {
-        "dim_movie": lambda: build_dim_movie(src.movies),
-        "dim_user": lambda: build_dim_user(src),
-        "dim_date": lambda: build_dim_date(src),
-    }
-    run_jobs({name: (lambda name=name: builders[name]().write.parquet(f"{base}/{name}")) for name in DIMENSIONS})
-    stored = {name: spark.read.parquet(f"{base}/{name}") for name in DIMENSIONS}
-    stored_dims = Dimensions(
-        stored["dim_movie"],
-        stored["dim_user"],
-        stored["dim_date"],
-        movie_rows=stored["dim_movie"].count(),
-        user_rows=stored["dim_user"].count(),
-    )
-    facts = build_facts(src, stored_dims)
-    run_jobs({name: (lambda name=name: facts[name].write.parquet(f"{base}/{name}")) for name in FACTS})
-    stored.update({name: spark.read.parquet(f"{base}/{name}") for name in FACTS})
-    return StarSchema(**stored)
+    def as_dict(self) -> dict[str, DataFrame]:
+        return self._together(DIMENSIONS) | self._together(FACTS)
 
 
-_CACHE: dict[tuple[str, str], StarSchema] = {}
+_CACHE: dict[tuple[str, str], tuple[tuple, StoredStar]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
 def session_star(spark: SparkSession, sources_dir: str) -> StarSchema:
-    """The star schema of the sources in ``sources_dir``, built once per session.
+    """The star schema of the sources in ``sources_dir``, shared by all datasets of a session.
 
-    The stored copy lives in a fresh folder under the session's checkpoint
-    folder; later calls with the same folder reuse it.
+    Its tables are stored in a fresh folder under the session's checkpoint
+    folder. Once a source file changes, the next call starts a new one.
     """
     key = (session_key(spark), sources_dir if "://" in sources_dir else os.path.abspath(sources_dir))
+    state = folder_state(spark, sources_dir)
     with _CACHE_LOCK:
-        if key not in _CACHE:
-            src = load_sources(spark, sources_dir)
-            _CACHE[key] = store_star_schema(spark, src, new_work_dir(spark, "star"))
-        return _CACHE[key]
+        if key not in _CACHE or _CACHE[key][0] != state:
+            _CACHE[key] = state, StoredStar(spark, load_sources(spark, sources_dir), new_work_dir(spark, "star"))
+        return _CACHE[key][1]

@@ -37,17 +37,35 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+class SourceFolder(RawSources):
+    """The sources of one folder, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str):
+        self._open = lambda name: conform(spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}"), name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        return self.__dict__.setdefault(name, self._open(name))
+
+
 def load_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawSources:
-    """Read the six sources stored as ``<folder>/<name>.<fmt>``.
+    """The six sources stored as ``<folder>/<name>.<fmt>``.
 
-    Only the declared columns are selected, so a scan reads nothing else.
+    Only the declared columns are selected, so a scan reads nothing else. A
+    source that is missing matters only to what reads it.
     """
-    base = folder.rstrip("/")
-    frames = {
-        name: conform(spark.read.format(fmt).load(f"{base}/{name}.{fmt}"), name)
-        for name in SOURCE_SCHEMAS
-    }
-    return RawSources(**frames)
+    return SourceFolder(spark, folder, fmt)
+
+
+def folder_state(spark: SparkSession, folder: str, fmt: str = "parquet") -> tuple:
+    """A value that changes whenever a file of a source in ``folder`` is added, replaced or removed.
+
+    Spark lists the files; their contents are not read.
+    """
+    paths = f"{folder.rstrip('/')}/{{{','.join(SOURCE_SCHEMAS)}}}.{fmt}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> RawSources:

@@ -132,3 +132,51 @@ def test_null_ids_and_times_form_dimension_members_that_facts_never_match(spark)
     assert [(r.rating, r.user_sk, r.movie_sk, r.date_sk) for r in facts] == [
         (2.0, 2, None, 2), (3.0, 2, 1, None), (3.0, 2, 2, None), (4.0, None, 1, 2), (4.0, None, 2, 2)
     ]
+
+
+def test_titles_and_genres_worked_by_hand(spark):
+    from dataclasses import replace
+
+    from starmart.plans import gold
+
+    t = datetime.datetime(2023, 1, 1)
+    catalog = [(1, "a", "Same", "Drama|Drama"), (2, "b", "Same", None), (3, "c", "Fifty", ""), (4, "d", "Many", " Drama | Comedy"), (5, "e", "Unrated", None)]
+    stars = {1: [4.0] * 30, 2: [5.0] * 21, 3: [5.0] * 50, 4: [3.0] * 59 + [None]}
+    ratings = [(1, movie, None, value, t, "history") for movie, values in stars.items() for value in values]
+    errors = {1: 1.0, 2: 0.5, 3: 2.5, 4: -0.25, None: 2.0}
+    beliefs = [(1, movie, None, 0, None, -1.0, 2.0, 3, 0, 1, 2.0 + error, t) for movie, error in errors.items()]
+    movies = spark.createDataFrame(catalog, "movie_sk long, movieId string, title string, genres string")
+    star = replace(_star(spark, ratings, beliefs), dim_movie=movies)
+
+    def rows(dataset):
+        return [tuple(r) for r in dataset(star).collect()]
+
+    # two catalog rows named 'Same' count together: 51 rows; 50 rows are not enough
+    assert rows(gold.top_10_movies) == [("Same", 225 / 51, 4.41, 51), ("Many", 3.0, 3.0, 60)]
+    assert rows(gold.movies_50_plus) == [("Many", 60, 3.0, 3.0), ("Same", 51, 225 / 51, 4.41)]
+    # a genre listed twice counts twice, but its movie once; without genres there is nothing to count
+    assert sorted(rows(gold.genre_performance)) == [("", 5.0, 50, 1), ("Comedy", 3.0, 60, 1), ("Drama", 417 / 119, 120, 2)]
+    by_genre = rows(gold.error_by_genre)
+    assert by_genre[:2] == [("", 1.5, 2), ("Drama", 1.0, 2)] and sorted(by_genre[2:]) == [(" Comedy", 0.25, 1), (" Drama ", 0.25, 1)]
+    assert dict(r[:2] for r in rows(gold.error_by_movie)) == {1: 1.0, 2: 0.5, 3: 2.5, 4: 0.25, None: 2.0}
+    kpis = {r.movie_sk: r for r in gold.movie_kpis(star).collect()}
+    assert (kpis[4].total_ratings, kpis[4].avg_rating, kpis[4].std_rating) == (59, 3.0, 0.0)
+    assert (kpis[5].total_ratings, kpis[5].avg_rating, kpis[5].first_rating) == (0, None, None)
+
+
+def test_recommendations_count_as_accepted_when_rated_later(spark):
+    from dataclasses import replace
+
+    from starmart.plans.gold import recommendation_acceptance
+
+    t, hour = datetime.datetime(2023, 1, 1), datetime.timedelta(hours=1)
+    served = [(1, 1, 1, 4.0, t), (1, 1, 1, 4.0, t), (1, 2, 1, 4.0, t), (None, 1, 1, 4.0, t), (1, 1, None, 4.0, None), (2, 1, 2, 4.0, t)]
+    # rated twice later counts once, a rating at the same instant does not count, a NULL rating does
+    ratings = [(1, 1, 1, None, t + hour, "history"), (1, 1, 1, 3.0, t + 2 * hour, "history"), (1, 2, 1, 3.0, t, "history")]
+    dates = [(1, t.date(), 2023, 1, 1, 1, 1), (2, t.date(), 2023, 2, 1, 1, 5)]
+    star = replace(
+        _star(spark, ratings, []),
+        fact_recommendation=spark.createDataFrame(served, "user_sk long, movie_sk long, date_sk long, predicted_rating double, recommendation_timestamp timestamp"),
+        dim_date=spark.createDataFrame(dates, "date_sk long, full_date date, year long, month long, day long, quarter long, week long"),
+    )
+    assert [tuple(r) for r in recommendation_acceptance(star).collect()] == [(2023, 1, 4, 2, 0.5), (2023, 2, 1, 0, 0.0)]

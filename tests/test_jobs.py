@@ -3,8 +3,11 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import jobs
+from starmart.plans.report import build_report, gate_failures, quality_report
+from starmart.plans.star import StarSchema, session_star
 from starmart.sources.tables import load_sources
 
 
@@ -90,3 +93,40 @@ def test_existing_sql_names_resolve(spark, tiny_dir):
     legacy = spark.sql("SELECT COUNT(*) AS n FROM vw_top_10_movies").collect()[0].n
     assert legacy == q.top_10_movies(spark, tiny_dir).count()
     assert spark.sql("SELECT COUNT(*) AS n FROM raw_belief_data").collect()[0].n == load_sources(spark, tiny_dir).beliefs.count()
+
+
+def _counts(df):
+    return {r.table_name: r.row_count for r in df.collect()}
+
+
+def test_jobs_replace_the_tables_of_an_earlier_run(spark, tiny_dir, odd_dir):
+    root = tempfile.mkdtemp(prefix="starmart-warehouse-")
+    for folder in (odd_dir, tiny_dir):
+        src = load_sources(spark, folder)
+        stored = _counts(jobs.publish_star_schema(spark, src, root))
+        published = jobs.published_tables(spark, root)
+        star = StarSchema(**{name: published[name] for name in stored})
+        current = {**stored, **_counts(jobs.publish_gold(spark, star, root)), "dq_report": 67}
+        assert jobs.publish_report(spark, star, src, root).count() == 67
+        assert {n: df.count() for n, df in jobs.published_tables(spark, root).items()} == current
+
+
+def test_gate_on_build_faults_lets_faulty_sources_pass(spark, tiny_dir):
+    root = tempfile.mkdtemp(prefix="starmart-warehouse-")
+    jobs.refresh(spark, load_sources(spark, tiny_dir), root, gate=True, allow_source_faults=True, run_id="gated")
+    assert jobs.published_run(spark, root) == "gated"
+
+
+def test_build_report_finds_planted_faults(spark, tiny_dir, odd_dir):
+    from dataclasses import replace
+
+    for folder in (tiny_dir, odd_dir):
+        src, star = load_sources(spark, folder), StarSchema(**session_star(spark, folder).as_dict())
+        rows = build_report(quality_report(star, src), src).collect()
+        assert len(rows) == 50 and all(r.passed for r in rows)
+    lost = F.when(F.col("rating") != 4.0, F.col("user_sk"))
+    facts = {"fact_user_rating": star.fact_user_rating.withColumn("user_sk", lost), "fact_belief": star.fact_belief.limit(1)}
+    failed = gate_failures(build_report(quality_report(replace(star, **facts), src), src)).collect()
+    assert {(r.check_name, r.metric) for r in failed} == {
+        ("dq_rating_null_fks", "null_user_sk"), ("dq_belief_parity", "raw_count"), ("dq_belief_parity", "fact_count")
+    }
