@@ -4,9 +4,11 @@ A small network sees the words on both sides of a hidden one and predicts it. Th
 sum of the log-probabilities of all words, each hidden in turn, is the document's
 pseudo-log-likelihood.
 
-The vocabulary comes from word counts over all documents: the most frequent words
-have classes of their own, all others share classes by hash. Training runs where
-the data is: each partition learns on masked positions of all its documents, from
+The words of all documents are counted. The most frequent ones have classes of their
+own, all others share classes by hash. The network predicts the class, and a word's
+share of its class's count does the rest, so every word has a probability of its own.
+The counts of the ``COUNTED`` most frequent words travel with the model; rarer words
+meet theirs in a join. Training runs where the data is: each partition learns on masked positions of all its documents, from
 common starting weights, and the weights are averaged by the number of words
 learned from. Each round masks other positions. What reaches the driver is one set
 of weights, whatever the size of the corpus.
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import as_bytes, keyed_texts, slices
+from starmart.session import work_root
 
 OWN_CLASSES, SHARED_CLASSES = 192, 64
 CLASSES = OWN_CLASSES + SHARED_CLASSES
@@ -34,6 +37,7 @@ WIDTH, HIDDEN = 16, 32
 MASK_EVERY, ROUNDS, PART, STEP = 16, 2, 2048, 128
 _SHAPES = ((CLASSES + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 MAX_CACHED = 400_000
+COUNTED = 50_000
 
 
 class Classes(dict):
@@ -51,11 +55,17 @@ class Classes(dict):
         return value
 
 
-def frequent_words(texts: DataFrame) -> list[tuple[str, int]]:
-    """The most frequent lower-cased words of all documents with their counts."""
-    words = texts.select(F.explode(F.split(F.lower("text"), "[ \\t-\\r]+")).alias("word")).where("word != ''")
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()
-    return [(r["word"], r["count"]) for r in rows]
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` over all texts."""
+    words = texts.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where("word != ''")
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_shares(counts: DataFrame, frequent: list[str]) -> DataFrame:
+    """The log of each word's share of its class, for words that share one."""
+    others = counts.where(~F.col("word").isin(frequent)).withColumn("class", F.crc32("word") % SHARED_CLASSES)
+    totals = others.groupBy("class").agg(F.sum("n").alias("total"))  # one row per shared class
+    return others.join(F.broadcast(totals), "class").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
 
 
 def start_weights(seed: int = 3) -> list[np.ndarray]:
@@ -109,7 +119,7 @@ def train(texts: DataFrame, words: list[str], weights: list[np.ndarray], turn: i
         classes, own, seen = Classes(known), [w.copy() for w in weights], 0
         squares = [np.full_like(w, 1e-4) for w in own]
         for batch in slices(batches):
-            tokens, at, _ = _positions([b.lower() for b in as_bytes(batch.column("text"))], classes)
+            tokens, at, _ = _positions(as_bytes(batch.column("text")), classes)
             masked = at[turn * MASK_EVERY // ROUNDS :: MASK_EVERY]
             learn(tokens, masked, own, squares)
             seen += len(masked)
@@ -128,26 +138,39 @@ def train(texts: DataFrame, words: list[str], weights: list[np.ndarray], turn: i
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_probability`` of every row, by a model trained on all rows."""
-    texts = keyed_texts(docs, doc_id, text)
-    counted = frequent_words(texts)
-    words, weights = [w for w, _ in counted], start_weights()
+    work_root(docs.sparkSession)
+    texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
+    counts = word_counts(texts).checkpoint()
+    most = lambda rows, n: rows.orderBy(F.desc("n"), "word").limit(n).collect()
+    words, weights = [r["word"] for r in most(counts, OWN_CLASSES)], start_weights()
     for turn in range(ROUNDS):
         weights = train(texts, words, weights, turn)
+    shares = word_shares(counts, words)
     known = [w.encode() for w in words]
+    told = dict.fromkeys(known, 0.0) | {r["word"].encode(): r["share"] for r in most(shares, COUNTED)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = Classes(known)
         for batch in slices(batches):
-            tokens, at, sizes = _positions([b.lower() for b in as_bytes(batch.column("text"))], classes)
+            bodies = as_bytes(batch.column("text"))
+            tokens, at, sizes = _positions(bodies, classes)
             logs = np.zeros(len(at) + 1)
             for first in range(0, len(at), PART):
                 part = at[first : first + PART]
                 logs[first + 1 : first + 1 + len(part)] = _forward(tokens, part, weights)[3][np.arange(len(part)), tokens[part]]
             ends = np.cumsum([0] + sizes)
-            sums = np.diff(np.cumsum(logs)[ends])
-            n = np.array(sizes)
-            means = pa.array(sums / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(sums), means], ["doc_id", "n_words", "log_likelihood", "mean_log_probability"])
+            sums, rare = np.diff(np.cumsum(logs)[ends]), []
+            for row, body in enumerate(bodies):
+                found = [told.get(word) for word in body.split()]
+                sums[row] += sum(filter(None, found))
+                rare.append([w for w, share in zip(body.split(), found) if share is None] if None in found else [])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums), pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "sum", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_probability double")
+    scored = texts.mapInArrow(run, f"doc_id {kind}, n_words long, sum double, rare array<string>").checkpoint()
+    scored = scored.withColumn("row", F.monotonically_increasing_id())  # repeatable over a checkpoint
+    rare = scored.select("row", F.explode("rare").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("share").alias("more"))
+    total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+    rows = scored.join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+    return rows.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -99,6 +100,23 @@ def test_the_language_model_prefers_the_order_it_learned(spark):
     assert (got[201].n_words, got[201].log_likelihood, got[202].mean_log_probability) == (0, 0.0, None)
 
 
+def test_words_that_share_a_class_have_probabilities_of_their_own(spark, monkeypatch):
+    rng = random.Random(8)
+    frequent = [f"f{k}" for k in range(masked_lm.OWN_CLASSES)]
+    rows = [(i, " ".join(frequent + [f"r{int(rng.paretovariate(0.7))}" for _ in range(90)])) for i in range(60)] + [(7, "R1 unique r2"), (7, "R1 unique r2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = masked_lm.word_counts(docs.selectExpr("doc_id", "lower(text) AS text"))
+    mass = {}
+    for r in masked_lm.word_shares(counts, frequent).collect():
+        shared = zlib.crc32(r.word.encode()) % masked_lm.SHARED_CLASSES
+        mass[shared] = mass.get(shared, 0) + np.exp(r.share)
+    assert np.allclose(list(mass.values()), 1)
+    carried = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
+    monkeypatch.setattr(masked_lm, "COUNTED", 5)  # most words now meet their counts in the join
+    joined = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
+    assert len(carried) == len(rows) and np.allclose(carried, joined, rtol=1e-4)
+
+
 def test_empty_tables(nothing):
     assert packing.pack(packing.cut(nothing, PATH)).count() == 0
     assert bpe_automaton.encode(nothing, PATH).count() == 0
