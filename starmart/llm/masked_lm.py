@@ -34,7 +34,7 @@ OWN_CLASSES, SHARED_CLASSES = 192, 64
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
-MASK_EVERY, ROUNDS, PART, STEP = 16, 2, 2048, 128
+MASK_EVERY, ROUNDS, PART, STEP = 16, 2, 512, 128
 _SHAPES = ((CLASSES + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 MAX_CACHED = 400_000
 COUNTED = 50_000
@@ -51,10 +51,21 @@ class Classes(dict):
         if len(self) >= MAX_CACHED:
             self.clear()
             self.update(self.frequent)
-        value = self[word] = OWN_CLASSES + zlib.crc32(word) % SHARED_CLASSES
+        value = self[word] = shared_class(word)
         return value
 
 
+class Numbers(dict):
+    """A number for each counted word; any other word gets one that stands for its class, from ``len(self)`` on."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + shared_class(word)
+
+
+def shared_class(word: bytes) -> int:
+    return OWN_CLASSES + zlib.crc32(word) % SHARED_CLASSES
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` over all texts."""
     words = texts.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where("word != ''")
@@ -86,21 +97,34 @@ def _positions(bodies: list[bytes], classes: Classes) -> tuple[np.ndarray, np.nd
 
 
 def _forward(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Context classes, their embeddings, the hidden layer and the log-probabilities of every class."""
+    """Context classes, their embeddings, the hidden layer and the scores of every class, the highest being zero."""
     context = tokens[at[:, None] + AROUND]
     x = weights[0][context].reshape(len(at), -1)
     h = np.tanh(x @ weights[1] + weights[2])
-    logits = h @ weights[3] + weights[4]
+    logits = h @ weights[3]
+    logits += weights[4]
     logits -= logits.max(axis=1, keepdims=True)
-    return context, x, h, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return context, x, h, logits
+
+
+def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> np.ndarray:
+    """The log-probability of the class at each place, given the classes around it."""
+    logs = np.empty(len(at))
+    for first in range(0, len(at), PART):
+        part = at[first : first + PART]
+        logits = _forward(tokens, part, weights)[3]
+        own = logits[np.arange(len(part)), tokens[part]]
+        logs[first : first + PART] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return logs
 
 
 def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], rate: float = 0.03) -> None:
     """One pass of adaptive gradient steps over the masked positions, in place."""
     for first in range(0, len(at), STEP):
         part = at[first : first + STEP]
-        context, x, h, logs = _forward(tokens, part, weights)
-        slope = np.exp(logs)
+        context, x, h, slope = _forward(tokens, part, weights)
+        np.exp(slope, out=slope)
+        slope /= slope.sum(axis=1, keepdims=True)
         slope[np.arange(len(part)), tokens[part]] -= 1
         slope /= len(part)
         back = (slope @ weights[3].T) * (1 - h * h)
@@ -147,25 +171,26 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
         weights = train(texts, words, weights, turn)
     shares = word_shares(counts, words)
     known = [w.encode() for w in words]
-    told = dict.fromkeys(known, 0.0) | {r["word"].encode(): r["share"] for r in most(shares, COUNTED)}
+    carried = most(shares, COUNTED)
+    counted = known + [r["word"].encode() for r in carried]
+    share_of = np.array([0.0] * len(known) + [r["share"] for r in carried] + [0.0] * CLASSES)
+    class_of = np.array([*range(len(known)), *map(shared_class, counted[len(known) :]), *range(CLASSES)], np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = Classes(known)
+        numbers = Numbers({word: k for k, word in enumerate(counted)})
         for batch in slices(batches):
-            bodies = as_bytes(batch.column("text"))
-            tokens, at, sizes = _positions(bodies, classes)
-            logs = np.zeros(len(at) + 1)
-            for first in range(0, len(at), PART):
-                part = at[first : first + PART]
-                logs[first + 1 : first + 1 + len(part)] = _forward(tokens, part, weights)[3][np.arange(len(part)), tokens[part]]
-            ends = np.cumsum([0] + sizes)
-            sums, rare = np.diff(np.cumsum(logs)[ends]), []
-            for row, body in enumerate(bodies):
-                found = [told.get(word) for word in body.split()]
-                sums[row] += sum(filter(None, found))
-                rare.append([w for w, share in zip(body.split(), found) if share is None] if None in found else [])
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums), pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "sum", "rare"])
+            texts = [body.split() for body in as_bytes(batch.column("text"))]
+            sizes = np.array(list(map(len, texts)))
+            words = [word for text in texts for word in text]
+            found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+            at = np.arange(len(words)) + 2 * np.repeat(np.arange(1, len(texts) + 1), sizes)  # padding around each text
+            tokens = np.full(len(words) + 2 * len(texts) + 2, CLASSES, np.int32)
+            tokens[at] = class_of[found]
+            ends = np.r_[0, np.cumsum(sizes)]
+            sums = np.diff(np.r_[0.0, np.cumsum(log_probabilities(tokens, at, weights) + share_of[found])][ends])
+            rare = np.flatnonzero(found >= len(counted))
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), pa.array([words[k] for k in rare], pa.binary()).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums), lists], ["doc_id", "n_words", "sum", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = texts.mapInArrow(run, f"doc_id {kind}, n_words long, sum double, rare array<string>").checkpoint()
