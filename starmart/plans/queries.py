@@ -283,6 +283,11 @@ def recommender_retrain(spark: SparkSession, sources_dir: str) -> DataFrame:
     return recommender.retrain_and_score(session_star(spark, sources_dir))
 
 
+def recommender_retrain_holdout(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Score a retrained recommender on each user's latest ratings, beside the system's predictions for them."""
+    return recommender.score_latest_ratings(load_sources(spark, sources_dir))
+
+
 def error_by_certainty(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The system's prediction error per stated user certainty."""
     return gold.error_by_certainty(session_star(spark, sources_dir))
