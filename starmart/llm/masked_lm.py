@@ -7,8 +7,8 @@ pseudo-log-likelihood.
 The words of all documents are counted. The most frequent ones have classes of their
 own, all others share classes by hash. The network predicts the class, and a word's
 share of its class's count does the rest, so every word has a probability of its own.
-The counts of the ``COUNTED`` most frequent words travel with the model; rarer words
-meet theirs in a join. Training runs where the data is: each partition learns on masked positions of all its documents, from
+The counts of up to ``COUNTED`` words, the most frequent, travel with the model; rarer
+words meet theirs in a join. Training runs where the data is: each partition learns on masked positions of all its documents, from
 common starting weights, and the weights are averaged by the number of words
 learned from. Each round masks other positions. What reaches the driver is one set
 of weights, whatever the size of the corpus.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import as_bytes, keyed_texts, slices
@@ -79,6 +79,22 @@ def word_shares(counts: DataFrame, frequent: list[str]) -> DataFrame:
     return others.join(F.broadcast(totals), "class").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
 
 
+def most_counted(shares: DataFrame, limit: int) -> list[Row]:
+    """All words above some count, chosen so that they are ``limit`` at most.
+
+    An ordered limit would send that many rows from every task to the driver.
+    """
+    level = F.floor(8 * F.log2("n"))
+    sizes = shares.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect()  # 512 levels at most
+    lowest, words = None, 0
+    for row in sorted(sizes, reverse=True):
+        words += row["words"]
+        if words > limit:
+            break
+        lowest = row["level"]
+    return [] if lowest is None else shares.where(level >= lowest).collect()
+
+
 def start_weights(seed: int = 3) -> list[np.ndarray]:
     rng = np.random.default_rng(seed)
     return [rng.normal(0, 0.1, shape).astype(np.float32) if len(shape) > 1 else np.zeros(shape, np.float32) for shape in _SHAPES]
@@ -165,13 +181,13 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     work_root(docs.sparkSession)
     texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
     counts = word_counts(texts).checkpoint()
-    most = lambda rows, n: rows.orderBy(F.desc("n"), "word").limit(n).collect()
-    words, weights = [r["word"] for r in most(counts, OWN_CLASSES)], start_weights()
+    frequent = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()
+    words, weights = [r["word"] for r in frequent], start_weights()
     for turn in range(ROUNDS):
         weights = train(texts, words, weights, turn)
     shares = word_shares(counts, words)
     known = [w.encode() for w in words]
-    carried = most(shares, COUNTED)
+    carried = most_counted(shares, COUNTED)
     counted = known + [r["word"].encode() for r in carried]
     share_of = np.array([0.0] * len(known) + [r["share"] for r in carried] + [0.0] * CLASSES)
     class_of = np.array([*range(len(known)), *map(shared_class, counted[len(known) :]), *range(CLASSES)], np.int32)

@@ -112,6 +112,7 @@ def test_words_that_share_a_class_have_probabilities_of_their_own(spark, monkeyp
         mass[shared] = mass.get(shared, 0) + np.exp(r.share)
     assert np.allclose(list(mass.values()), 1)
     carried = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
+    assert 0 < len(masked_lm.most_counted(masked_lm.word_shares(counts, frequent), 5)) <= 5
     monkeypatch.setattr(masked_lm, "COUNTED", 5)  # most words now meet their counts in the join
     joined = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
     assert len(carried) == len(rows) and np.allclose(carried, joined, rtol=1e-4)
