@@ -28,7 +28,7 @@ def pass_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines or more that occurred earlier."""
+    """Remove runs of three lines or more, and long passages in fewer lines, that occurred earlier."""
     return _with_text(lines.drop_repeated_lines(docs, run=3))
 
 

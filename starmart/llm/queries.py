@@ -70,7 +70,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three lines or more that occurred earlier."""
+    """Every document without the runs of three lines or more, and the long passages in fewer lines, that occurred earlier."""
     return lines.remove_lines(documents(spark, folder), run=3).select("doc.doc_id", "text", "n_lines", "n_removed")
 
 

@@ -1,5 +1,6 @@
 """Duplicate removal compared with brute force over small made-up rows."""
 
+import random
 import re
 
 import numpy as np
@@ -27,6 +28,29 @@ def test_lines_go_if_their_run_occurred_earlier(docs, texts, odd_rows):
     assert sum(n for _, n in want.values()) > 15
 
 
+def test_long_passages_go_in_runs_of_one_or_two_lines(spark):
+    rng = random.Random(5)
+    pool = [" ".join(f"w{rng.randint(0, 10**6)}" for _ in range(n)) for n in (3, 4, 20, 30, 30, 31, 50, 51, 60, 70)] + ["", " \t"]
+    texts = [pool[8], pool[8], pool[3] + "\n\n" + pool[4], pool[3] + "\n" + pool[4], pool[6], pool[6]]
+    texts += ["\n".join(rng.choice(pool) for _ in range(rng.randint(1, 12))) for _ in range(40)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        every = text.split("\n")
+        full = [k for k, line in enumerate(every) if line.strip()]
+        gone = set()
+        for k in range(len(full)):
+            for at in (full[k : k + 1], full[k : k + 2], full[k : k + 3]):
+                window = tuple(every[j] for j in at)
+                if len(at) == 3 or len(" ".join(window).split()) > 50:
+                    if (window, i, k) not in seen and window in seen:
+                        gone.update(range(at[0], at[-1] + 1))
+                    seen |= {window, (window, i, k)}
+        want[i] = "\n".join(x for k, x in enumerate(every) if k not in gone)
+    got = lines.remove_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.text for r in got.select("doc.doc_id", "text").collect()} == want
+    assert (want[1], want[3], want[5]) == ("", "", pool[6])
+
+
 def test_documents_keep_their_columns(docs):
     assert lines.drop_repeated_lines(docs).columns == docs.columns
     assert repeats.drop_repeats(docs).columns == docs.columns
