@@ -2,7 +2,8 @@
 
 Such a record holds headers but no content. Its content is that of the latest
 earlier full response for the same canonical URL, if the validators agree: the
-entity tags, compared weakly, or else the modification dates. The stored headers
+entity tags, compared weakly, or else the modification dates. Full responses have
+status 200; partial answers, redirects and errors are passed over. The stored headers
 are then updated from the revisit, except for those that describe the connection
 or the content itself.
 
@@ -10,7 +11,7 @@ The as-of join runs in slots of time, so that a URL captured without end is spre
 over many tasks: within a slot by a window, across slots by the last response of
 each. Content never moves; only its record's id is returned.
 
-Defined results: a revisit without an earlier response is ``missing``; with other
+Defined results: a response whose headers lack a status line counts as full. A revisit without an earlier response is ``missing``; with other
 validators ``changed``; with none to compare, or equal ones, ``resolved``. Records
 without URL or time are ``missing``. Among responses of one instant the largest
 record id counts as latest, and a response at the revisit's own instant as earlier.
@@ -51,6 +52,11 @@ def _field(fields: str, name: str) -> Column:
     return F.expr(f"get(filter({fields}, f -> f.name = '{name}'), 0).value")
 
 
+def is_full(block: str) -> Column:
+    """Whether a response's header block announces the whole content: status 200, or no status line."""
+    return F.regexp_extract(F.coalesce(F.col(block), F.lit("")), r"^\s*HTTP/\S+\s+(\d+)", 1).isin("200", "")
+
+
 def resolve(captures: DataFrame) -> DataFrame:
     """Resolve every revisit among ``captures``.
 
@@ -58,7 +64,7 @@ def resolve(captures: DataFrame) -> DataFrame:
     ``captured_at`` and ``http_headers`` (a header block). Returns one row per revisit:
     ``record_id``, ``url``, ``status``, ``response_id`` and the merged ``http_headers``.
     """
-    rows = captures.where("record_type IN ('response', 'revisit')").select(
+    rows = captures.where((F.col("record_type") == "revisit") | ((F.col("record_type") == "response") & is_full("http_headers"))).select(
         "record_id",
         F.col("record_type").eqNullSafe("response").alias("full"),
         canonical_url(F.col("target_uri")).alias("url"),

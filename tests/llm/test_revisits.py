@@ -24,3 +24,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert got["first"].http_headers == 'content-length: 9\r\netag: W/"1"\r\nage: 5'
     assert resolve(frame.where("false")).count() == 0
+
+
+def test_only_whole_responses_serve_as_base(spark):
+    rows = [("whole", "response", 0, 'HTTP/1.1 200 OK\r\nETag: "1"')]
+    rows += [(f"r{status}", "response", k, f"HTTP/1.1 {status} -\r\nServer: s") for k, status in enumerate((206, 304, 503, 301), start=1)]
+    rows += [("soon", "revisit", 60, 'HTTP/1.1 304 Not Modified\r\nETag: "1"'), ("later", "revisit", 10**6, 'HTTP/2 304\r\nETag: "1"')]
+    frame = spark.createDataFrame(rows, "record_id string, record_type string, s long, http_headers string")
+    frame = frame.selectExpr("record_id", "record_type", "'http://site.org/p' AS target_uri", "timestamp_seconds(s) AS captured_at", "http_headers")
+    assert {(r.record_id, r.status, r.response_id) for r in resolve(frame).collect()} == {("soon", "resolved", "whole"), ("later", "resolved", "whole")}
+    assert {r.status for r in resolve(frame.where("record_id != 'whole'")).collect()} == {"missing"}
