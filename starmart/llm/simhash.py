@@ -213,8 +213,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each near-duplicate group, the one with the smallest id. Rows without an id are kept."""
-    groups = near_duplicates(docs, shingle, distance, doc_id, text)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    named = docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
-    return named.unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))
+    """One row of each near-duplicate group, the one with the smallest id. Rows without an id are kept.
+
+    Different texts under one id are documents of their own.
+    """
+    own = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(F.col(f"`{text}`").cast("string")).alias("check"))
+    keyed = docs.withColumn("_key", F.when(F.col(f"`{doc_id}`").isNotNull(), own))
+    groups = near_duplicates(keyed, shingle, distance, "_key", text)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    named = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"])
+    return named.unionByName(keyed.where("_key IS NULL")).drop("_key")

@@ -112,6 +112,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, odd_rows, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_different_texts_under_one_id_are_both_kept(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(80)) for w in "ab")
+    rows = [(1, one), (1, two), (1, two), (2, one), (3, two), (None, one)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, one), (1, two), (None, one)]
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect() if r.node != r.root}
