@@ -10,7 +10,7 @@ share of its class's count does the rest, so every word has a probability of its
 The counts of up to ``COUNTED`` words, the most frequent, travel with the model; rarer
 words meet theirs in a join. Training runs where the data is: each partition learns on masked positions of all its documents, from
 common starting weights, and the weights are averaged by the number of words
-learned from. Each round masks other positions. What reaches the driver is one set
+learned from. Each round masks other positions, and all rounds together every one. What reaches the driver is one set
 of weights, whatever the size of the corpus.
 
 Defined results: NULL and blank texts have no words, a log-likelihood of zero and
@@ -34,7 +34,7 @@ OWN_CLASSES, SHARED_CLASSES = 192, 64
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
-MASK_EVERY, ROUNDS, PART, STEP = 16, 2, 512, 128
+ROUNDS, PART, STEP = 2, 512, 128
 _SHAPES = ((CLASSES + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 MAX_CACHED = 400_000
 COUNTED = 50_000
@@ -151,6 +151,11 @@ def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares
             weights[k] -= rate * g / (np.sqrt(squares[k]) + 1e-6)
 
 
+def masked(at: np.ndarray, turn: int) -> np.ndarray:
+    """The positions to learn from in one round; over all rounds, each position once."""
+    return at[turn::ROUNDS]
+
+
 def train(texts: DataFrame, words: list[str], weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
     """One round: every partition learns on its own documents, then the weights are averaged."""
     known = [w.encode() for w in words]
@@ -160,9 +165,9 @@ def train(texts: DataFrame, words: list[str], weights: list[np.ndarray], turn: i
         squares = [np.full_like(w, 1e-4) for w in own]
         for batch in slices(batches):
             tokens, at, _ = _positions(as_bytes(batch.column("text")), classes)
-            masked = at[turn * MASK_EVERY // ROUNDS :: MASK_EVERY]
-            learn(tokens, masked, own, squares)
-            seen += len(masked)
+            hidden = masked(at, turn)
+            learn(tokens, hidden, own, squares)
+            seen += len(hidden)
         if seen:
             flat = np.concatenate([w.ravel() for w in own]).astype(np.float64)
             yield pa.RecordBatch.from_pydict({"slot": np.arange(len(flat), dtype=np.int32), "value": flat * seen, "seen": np.full(len(flat), float(seen))})

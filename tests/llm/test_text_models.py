@@ -100,6 +100,12 @@ def test_the_language_model_prefers_the_order_it_learned(spark):
     assert (got[201].n_words, got[201].log_likelihood, got[202].mean_log_probability) == (0, 0.0, None)
 
 
+def test_every_word_is_learned_from_once():
+    at = np.arange(2, 1003)
+    turns = [masked_lm.masked(at, turn) for turn in range(masked_lm.ROUNDS)]
+    assert np.array_equal(np.sort(np.concatenate(turns)), at)
+
+
 def test_words_that_share_a_class_have_probabilities_of_their_own(spark, monkeypatch):
     rng = random.Random(8)
     frequent = [f"f{k}" for k in range(masked_lm.OWN_CLASSES)]
