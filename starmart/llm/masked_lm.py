@@ -4,14 +4,19 @@ A small network sees the words on both sides of a hidden one and predicts it. Th
 sum of the log-probabilities of all words, each hidden in turn, is the document's
 pseudo-log-likelihood.
 
-The words of all documents are counted. The most frequent ones have classes of their
-own, all others share classes by hash. The network predicts the class, and a word's
-share of its class's count does the rest, so every word has a probability of its own.
-The counts of up to ``COUNTED`` words, the most frequent, travel with the model; rarer
-words meet theirs in a join. Training runs where the data is: each partition learns on masked positions of all its documents, from
-common starting weights, and the weights are averaged by the number of words
-learned from. Each round masks other positions, and all rounds together every one. What reaches the driver is one set
-of weights, whatever the size of the corpus.
+The words of all documents are counted. Those seen at least ``LEAST`` times, up to
+``KNOWN`` of them, are the vocabulary: the network tells them apart, as context and as
+the word to predict. It predicts in two steps, both from the context: first a class,
+then the word within its class. The most frequent words are classes of their own, all
+others are dealt to shared ones by hash. Words outside the vocabulary are one member of
+their class, and their share of its count does the rest, so every word has a probability
+of its own. The counts of up to ``COUNTED`` such words travel with the model; rarer ones
+meet theirs in a join.
+
+Training runs where the data is: each partition learns on masked positions of all its
+documents, from common starting weights, and the weights are averaged by the number of
+words learned from. Each round masks other positions, and all rounds together every one.
+What reaches the driver is one set of weights, whatever the size of the corpus.
 
 Defined results: NULL and blank texts have no words, a log-likelihood of zero and
 a NULL mean. Very long texts are scored in parts of fixed size. Only the named columns are read.
@@ -30,28 +35,58 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import as_bytes, keyed_texts, slices
 from starmart.session import work_root
 
-OWN_CLASSES, SHARED_CLASSES = 192, 64
+OWN_CLASSES, SHARED_CLASSES = 192, 192
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
-ROUNDS, PART, STEP = 2, 512, 128
-_SHAPES = ((CLASSES + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+ROUNDS, PART, STEP = 2, 512, 512
+SPAN = 1 << 14  # positions that are sorted by class at once
+RATE, WORD_RATE = 0.03, 0.1  # words within a class get fewer steps, so longer ones
+BLOCK = 1 << 16  # weights in one row when they are averaged
 MAX_CACHED = 400_000
 COUNTED = 50_000
+LEAST, KNOWN = 20, 1 << 16
 
 
-class Classes(dict):
-    """The class of each word; others than the frequent ones are shared by hash and remembered up to a bound."""
+class Vocabulary:
+    """A number for each known word, and one in each shared class for all its other words.
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__({word: k for k, word in enumerate(frequent)})
-        self.frequent = dict(self)
+    The numbers of a shared class follow each other from ``starts`` on, that of the other words first.
+    """
+
+    def __init__(self, counts: dict[str, int], others: dict[int, int]):
+        ranked = [w.encode() for w in sorted(counts, key=lambda w: (-counts[w], w))]
+        groups: list[list[bytes]] = [[] for _ in range(SHARED_CLASSES)]
+        for word in ranked[OWN_CLASSES:]:
+            groups[shared_class(word) - OWN_CLASSES].append(word)
+        self.numbers = {word: k for k, word in enumerate(ranked[:OWN_CLASSES])}
+        self.starts = OWN_CLASSES + np.cumsum([0] + [len(g) + 1 for g in groups])
+        for start, group in zip(self.starts, groups):
+            self.numbers |= {word: int(start) + k for k, word in enumerate(group, start=1)}
+        self.size = int(self.starts[-1])  # also the number of the padding
+        self.class_of = np.r_[np.arange(OWN_CLASSES), np.repeat(np.arange(OWN_CLASSES, CLASSES), np.diff(self.starts))].astype(np.uint16)
+        self.seen = np.full(self.size, 0.5)
+        self.seen[self.starts[:-1]] += [others.get(k, 0) for k in range(SHARED_CLASSES)]
+        for word, n in counts.items():
+            self.seen[self.numbers[word.encode()]] = n
+
+    def other(self, word: bytes) -> int:
+        """The number of a word that is not known."""
+        return int(self.starts[shared_class(word) - OWN_CLASSES])
+
+
+class Lookup(dict):
+    """The number of each word; those of unknown words are remembered up to a bound."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary.numbers)
+        self.vocabulary = vocabulary
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED:
+        if len(self) >= len(self.vocabulary.numbers) + MAX_CACHED:
             self.clear()
-            self.update(self.frequent)
-        value = self[word] = shared_class(word)
+            self.update(self.vocabulary.numbers)
+        value = self[word] = self.vocabulary.other(word)
         return value
 
 
@@ -59,7 +94,7 @@ class Numbers(dict):
     """A number for each counted word; any other word gets one that stands for its class, from ``len(self)`` on."""
 
     def __missing__(self, word: bytes) -> int:
-        return len(self) + shared_class(word)
+        return len(self) + shared_class(word) - OWN_CLASSES
 
 
 def shared_class(word: bytes) -> int:
@@ -95,25 +130,37 @@ def most_counted(shares: DataFrame, limit: int) -> list[Row]:
     return [] if lowest is None else shares.where(level >= lowest).collect()
 
 
-def start_weights(seed: int = 3) -> list[np.ndarray]:
+def vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The words that the network tells apart, and the counts of all others."""
+    known = {r["word"]: r["n"] for r in most_counted(counts.where(F.col("n") >= LEAST), KNOWN)}
+    others = counts.where(F.col("n") < min(known.values())) if known else counts
+    totals = others.groupBy((F.crc32("word") % SHARED_CLASSES).alias("class")).agg(F.sum("n").alias("n")).collect()  # one row per shared class
+    return Vocabulary(known, {r["class"]: r["n"] for r in totals}), others
+
+
+def start_weights(known: Vocabulary, seed: int = 3) -> list[np.ndarray]:
+    """Embeddings, hidden layer, classes and words within classes; without context, each word has its share of the corpus."""
     rng = np.random.default_rng(seed)
-    return [rng.normal(0, 0.1, shape).astype(np.float32) if len(shape) > 1 else np.zeros(shape, np.float32) for shape in _SHAPES]
+    shapes = (known.size + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (known.size, HIDDEN), (known.size,)
+    weights = [rng.normal(0, 0.1, shape).astype(np.float32) if len(shape) > 1 else np.zeros(shape, np.float32) for shape in shapes]
+    weights[4] += np.log(np.bincount(known.class_of, known.seen, CLASSES) / known.seen.sum())
+    weights[5][:] = 0  # so that the context says nothing about them yet
+    weights[6] += np.log(known.seen)
+    return weights
 
 
-def _positions(bodies: list[bytes], classes: Classes) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Word classes with padding around each text, where the words stand, and the number of words per text."""
-    pad, ids, sizes = [CLASSES] * 2, [CLASSES] * 2, []
+def _positions(bodies: list[bytes], numbers: Lookup, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers with padding around each text, and where the words stand."""
+    ids = [pad] * 2
     for body in bodies:
-        words = list(map(classes.__getitem__, body.split()))
-        sizes.append(len(words))
-        ids += words
-        ids += pad
+        ids += map(numbers.__getitem__, body.split())
+        ids += [pad] * 2
     tokens = np.array(ids, np.int32)
-    return tokens, np.flatnonzero(tokens != CLASSES), sizes
+    return tokens, np.flatnonzero(tokens != pad)
 
 
 def _forward(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Context classes, their embeddings, the hidden layer and the scores of every class, the highest being zero."""
+    """Context words, their embeddings, the hidden layer and the scores of every class, the highest being zero."""
     context = tokens[at[:, None] + AROUND]
     x = weights[0][context].reshape(len(at), -1)
     h = np.tanh(x @ weights[1] + weights[2])
@@ -123,32 +170,82 @@ def _forward(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> t
     return context, x, h, logits
 
 
-def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> np.ndarray:
-    """The log-probability of the class at each place, given the classes around it."""
+def _by_class(words: np.ndarray, known: Vocabulary) -> Iterator[tuple[np.ndarray, slice]]:
+    """For each shared class with several members: which of the words are in it, and the numbers of its members."""
+    classes = known.class_of[words]
+    order = np.argsort(classes, kind="stable")
+    ends = np.searchsorted(classes[order], np.arange(OWN_CLASSES, CLASSES + 1))
+    for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(known.starts) > 1)):
+        yield order[ends[k] : ends[k + 1]], slice(int(known.starts[k]), int(known.starts[k + 1]))
+
+
+def _within(h: np.ndarray, members: slice, weights: list[np.ndarray]) -> np.ndarray:
+    """The scores of the members of a class, the highest being zero."""
+    logits = h @ weights[5][members].T
+    logits += weights[6][members]
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
+def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], known: Vocabulary) -> np.ndarray:
+    """The log-probability of the word at each place, given the words around it."""
     logs = np.empty(len(at))
-    for first in range(0, len(at), PART):
-        part = at[first : first + PART]
-        logits = _forward(tokens, part, weights)[3]
-        own = logits[np.arange(len(part)), tokens[part]]
-        logs[first : first + PART] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    for start in range(0, len(at), SPAN):
+        span = at[start : start + SPAN]
+        words, found, hidden = tokens[span], logs[start : start + SPAN], np.empty((len(span), HIDDEN), np.float32)
+        for first in range(0, len(span), PART):
+            part = slice(first, min(first + PART, len(span)))
+            _, _, hidden[part], logits = _forward(tokens, span[part], weights)
+            own = logits[np.arange(len(logits)), known.class_of[words[part]]]
+            found[part] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        for rows, members in _by_class(words, known):
+            logits = _within(hidden[rows], members, weights)
+            own = logits[np.arange(len(rows)), words[rows] - members.start]
+            found[rows] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
     return logs
 
 
-def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], rate: float = 0.03) -> None:
-    """One pass of adaptive gradient steps over the masked positions, in place."""
-    for first in range(0, len(at), STEP):
-        part = at[first : first + STEP]
-        context, x, h, slope = _forward(tokens, part, weights)
-        np.exp(slope, out=slope)
-        slope /= slope.sum(axis=1, keepdims=True)
-        slope[np.arange(len(part)), tokens[part]] -= 1
-        slope /= len(part)
-        back = (slope @ weights[3].T) * (1 - h * h)
-        inputs = np.zeros_like(weights[0])
-        np.add.at(inputs, context.ravel(), (back @ weights[1].T).reshape(-1, WIDTH))
-        for k, g in enumerate((inputs, x.T @ back, back.sum(axis=0), h.T @ slope, slope.sum(axis=0))):
-            squares[k] += g * g
-            weights[k] -= rate * g / (np.sqrt(squares[k]) + 1e-6)
+def _slope(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The gradient of the mean loss by the scores, in their place."""
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    logits[np.arange(len(logits)), wanted] -= 1
+    logits /= len(logits)
+    return logits
+
+
+def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], known: Vocabulary) -> None:
+    """One pass of adaptive gradient steps over the masked positions, in place.
+
+    Embeddings and hidden layer learn from both the classes and the words within them.
+    """
+
+    def step(k: int, where: slice | np.ndarray, g: np.ndarray, rate: float = RATE) -> None:
+        squares[k][where] += g * g
+        weights[k][where] -= rate * g / (np.sqrt(squares[k][where]) + 1e-6)
+
+    for start in range(0, len(at), SPAN):
+        span = at[start : start + SPAN]
+        words, wanted = tokens[span], np.zeros((len(span), HIDDEN), np.float32)  # what the words ask of the hidden layer
+        hidden = np.tanh(weights[0][tokens[span[:, None] + AROUND]].reshape(len(span), -1) @ weights[1] + weights[2])
+        for rows, members in _by_class(words, known):
+            h = hidden[rows]
+            slope = _slope(_within(h, members, weights), words[rows] - members.start)
+            wanted[rows] = len(rows) * (slope @ weights[5][members])
+            step(5, members, slope.T @ h, WORD_RATE)
+            step(6, members, slope.sum(axis=0), WORD_RATE)
+        for first in range(0, len(span), STEP):
+            part = slice(first, min(first + STEP, len(span)))
+            context, x, h, logits = _forward(tokens, span[part], weights)
+            slope = _slope(logits, known.class_of[words[part]])
+            back = (slope @ weights[3].T + wanted[part] / len(h)) * (1 - h * h)
+            order = np.argsort(context, axis=None)
+            near = context.ravel()[order]
+            firsts = np.flatnonzero(np.r_[True, near[1:] != near[:-1]])
+            inputs = np.add.reduceat((back @ weights[1].T).reshape(-1, WIDTH)[order], firsts, axis=0)
+            step(0, near[firsts], inputs)
+            for k, g in enumerate((x.T @ back, back.sum(axis=0), h.T @ slope, slope.sum(axis=0)), start=1):
+                step(k, slice(None), g)
 
 
 def masked(at: np.ndarray, turn: int) -> np.ndarray:
@@ -156,27 +253,37 @@ def masked(at: np.ndarray, turn: int) -> np.ndarray:
     return at[turn::ROUNDS]
 
 
-def train(texts: DataFrame, words: list[str], weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
+def train(texts: DataFrame, known: Vocabulary, weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
     """One round: every partition learns on its own documents, then the weights are averaged."""
-    known = [w.encode() for w in words]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, own, seen = Classes(known), [w.copy() for w in weights], 0
+        numbers, own, seen = Lookup(known), [w.copy() for w in weights], 0
         squares = [np.full_like(w, 1e-4) for w in own]
         for batch in slices(batches):
-            tokens, at, _ = _positions(as_bytes(batch.column("text")), classes)
+            tokens, at = _positions(as_bytes(batch.column("text")), numbers, known.size)
             hidden = masked(at, turn)
-            learn(tokens, hidden, own, squares)
+            learn(tokens, hidden, own, squares, known)
             seen += len(hidden)
         if seen:
-            flat = np.concatenate([w.ravel() for w in own]).astype(np.float64)
-            yield pa.RecordBatch.from_pydict({"slot": np.arange(len(flat), dtype=np.int32), "value": flat * seen, "seen": np.full(len(flat), float(seen))})
-
-    rows = texts.select("text").mapInArrow(run, "slot int, value double, seen double")
-    means = rows.groupBy("slot").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas()  # one row per weight
-    if means.empty:
+            flat = np.concatenate([w.ravel() for w in own])
+            for block, first in enumerate(range(0, len(flat), BLOCK)):
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "weights": [flat[first : first + BLOCK].tobytes()], "seen": [float(seen)]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = sums.setdefault(row["block"], [0.0, 0.0])
+                total[0] = total[0] + row["seen"] * np.frombuffer(row["weights"], np.float32).astype(np.float64)
+                total[1] += row["seen"]
+        for block, (total, seen) in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "weights": [(total / seen).astype(np.float32).tobytes()]})
+
+    rows = texts.select("text").mapInArrow(run, "block int, weights binary, seen double").repartition("block")
+    blocks = sorted(rows.mapInArrow(average, "block int, weights binary").collect())  # one set of weights
+    if not blocks:
         return weights
-    flat = means.sort_values("slot")["value"].to_numpy(np.float32)
+    flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in blocks), np.float32)
     ends = np.cumsum([w.size for w in weights])[:-1]
     return [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), weights)]
 
@@ -186,16 +293,15 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     work_root(docs.sparkSession)
     texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
     counts = word_counts(texts).checkpoint()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()
-    words, weights = [r["word"] for r in frequent], start_weights()
+    known, others = vocabulary(counts)
+    weights = start_weights(known)
     for turn in range(ROUNDS):
-        weights = train(texts, words, weights, turn)
-    shares = word_shares(counts, words)
-    known = [w.encode() for w in words]
-    carried = most_counted(shares, COUNTED)
-    counted = known + [r["word"].encode() for r in carried]
-    share_of = np.array([0.0] * len(known) + [r["share"] for r in carried] + [0.0] * CLASSES)
-    class_of = np.array([*range(len(known)), *map(shared_class, counted[len(known) :]), *range(CLASSES)], np.int32)
+        weights = train(texts, known, weights, turn)
+    shares = word_shares(others, [])
+    carried = [(r["word"].encode(), r["share"]) for r in most_counted(shares, COUNTED)]
+    counted = [*known.numbers, *(word for word, _ in carried)]
+    share_of = np.array([0.0] * len(known.numbers) + [share for _, share in carried] + [0.0] * SHARED_CLASSES)
+    number_of = np.array([*known.numbers.values(), *(known.other(word) for word, _ in carried), *known.starts[:-1]], np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = Numbers({word: k for k, word in enumerate(counted)})
@@ -205,10 +311,10 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
             words = [word for text in texts for word in text]
             found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
             at = np.arange(len(words)) + 2 * np.repeat(np.arange(1, len(texts) + 1), sizes)  # padding around each text
-            tokens = np.full(len(words) + 2 * len(texts) + 2, CLASSES, np.int32)
-            tokens[at] = class_of[found]
+            tokens = np.full(len(words) + 2 * len(texts) + 2, known.size, np.int32)
+            tokens[at] = number_of[found]
             ends = np.r_[0, np.cumsum(sizes)]
-            sums = np.diff(np.r_[0.0, np.cumsum(log_probabilities(tokens, at, weights) + share_of[found])][ends])
+            sums = np.diff(np.r_[0.0, np.cumsum(log_probabilities(tokens, at, weights, known) + share_of[found])][ends])
             rare = np.flatnonzero(found >= len(counted))
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), pa.array([words[k] for k in rare], pa.binary()).cast(pa.string()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums), lists], ["doc_id", "n_words", "sum", "rare"])

@@ -100,6 +100,32 @@ def test_the_language_model_prefers_the_order_it_learned(spark):
     assert (got[201].n_words, got[201].log_likelihood, got[202].mean_log_probability) == (0, 0.0, None)
 
 
+def test_words_within_a_class_depend_on_their_neighbours():
+    own = {f"f{k}": 1000 for k in range(masked_lm.OWN_CLASSES)}
+    shared = {}
+    for k in range(2000):
+        shared.setdefault(masked_lm.shared_class(b"w%d" % k), []).append(f"w{k}")
+    one, two = next(iter(shared.values()))[:2]
+    known = masked_lm.Vocabulary(own | {one: 500, two: 500}, {0: 7})
+    rng, lookup = random.Random(9), masked_lm.Lookup(known)
+    bodies = [rng.choice((f"f0 f1 {one} f2 f3", f"f4 f5 {two} f6 f7")).encode() for _ in range(4000)]
+    weights = masked_lm.start_weights(known)
+    squares = [np.full_like(w, 1e-4) for w in weights]
+    for _ in range(100):
+        masked_lm.learn(*masked_lm._positions(bodies, lookup, known.size), weights, squares, known)
+    context = np.array([0, 1, 0, 2, 3], np.int32)
+    logs = {}
+    for word in range(known.size):
+        context[2] = word
+        logs[word] = masked_lm.log_probabilities(context, np.array([2]), weights, known)[0]
+    assert np.isclose(np.exp(list(logs.values())).sum(), 1, atol=1e-3)
+    numbers = {word: known.numbers[word.encode()] for word in ("f0", "f1", "f2", "f3", one, two)}
+    context = np.array([numbers["f0"], numbers["f1"], numbers[one], numbers["f2"], numbers["f3"]], np.int32)
+    right = masked_lm.log_probabilities(context, np.array([2]), weights, known)[0]
+    context[2] = numbers[two]
+    assert right > masked_lm.log_probabilities(context, np.array([2]), weights, known)[0] + 1
+
+
 def test_every_word_is_learned_from_once():
     at = np.arange(2, 1003)
     turns = [masked_lm.masked(at, turn) for turn in range(masked_lm.ROUNDS)]
