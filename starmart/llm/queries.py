@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe_automaton, lines, masked_lm, packing, pu_quality, quality_rules, repeats, simhash
+from starmart.llm import (
+    bpe_automaton,
+    lines,
+    masked_lm,
+    packing,
+    pu_quality,
+    quality_rules,
+    repeats,
+    rotation_codes,
+    simhash,
+    source_terms,
+    vector_codes,
+)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -90,3 +103,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The pseudo-log-likelihood of every document under a model trained on all of them."""
     return masked_lm.score(documents(spark, folder))
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(vector_codes.whole_vectors(embeddings(spark, folder)))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that mark each source."""
+    return source_terms.divergence(documents(spark, folder), min_docs=30, top=50)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.93 or more: links and group of every vector."""
+    groups = rotation_codes.near_duplicates(embeddings(spark, folder), similarity=0.93)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
