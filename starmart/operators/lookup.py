@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -48,20 +49,24 @@ def broadcast_budget_rows(spark) -> int:
 HOT_SAMPLE_FRACTION = 0.01
 
 
-def hot_ids(fact: DataFrame, col: str, partitions: int, fraction: float = HOT_SAMPLE_FRACTION) -> list:
-    """Ids that alone hold more than half a shuffle partition's share of ``fact``, from a sample.
+def hot_ids(fact: DataFrame, cols: list[str], partitions: int, fraction: float = HOT_SAMPLE_FRACTION) -> dict[str, dict]:
+    """Per column, the ids that alone hold more than half a shuffle partition's share of ``fact``, from one sample.
 
-    At most ``2 * partitions`` ids can pass that bar, so the list is bounded
-    whatever the data size. The sample decides only how rows are routed;
-    every row is still joined.
+    Each id comes with the number of parts to split its rows into, so that a
+    part holds about half a partition's share. At most ``2 * partitions`` ids
+    can pass the bar, so the result is bounded whatever the data size. The
+    sample decides only how rows are routed; every row is still joined.
     """
-    counts = fact.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=17).groupBy(col).count()
-    total = counts.agg(F.sum("count")).collect()[0][0] or 0
-    if total == 0:
-        return []
+    ids = F.explode(F.array(*[F.struct(F.lit(i).alias("col"), F.col(c).cast("string").alias("id")) for i, c in enumerate(cols)])).alias("at")
+    counts = fact.select(*cols).sample(fraction=fraction, seed=17).select(ids).groupBy("at").count()
+    top = counts.where("at.id IS NOT NULL").orderBy(F.col("count").desc()).limit(2 * partitions * len(cols)).collect()
+    total = counts.where("at.col = 0").agg(F.sum("count")).first()[0] or 0
     bar = total / (2.0 * partitions)
-    top = counts.orderBy(F.col("count").desc()).limit(2 * partitions).collect()
-    return [r[col] for r in top if r["count"] > bar]
+    found: dict[str, dict] = {c: {} for c in cols}
+    for row in top:
+        if row["count"] > bar:
+            found[cols[row["at"].col]][row["at"].id] = math.ceil(row["count"] / bar)
+    return found
 
 
 def lookup_key(
@@ -71,6 +76,7 @@ def lookup_key(
     dim_col: str,
     key: str,
     dim_rows: int | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Left-join ``dim[key]`` onto ``fact`` where ``fact[fact_col] = dim[dim_col]``.
 
@@ -79,27 +85,31 @@ def lookup_key(
 
     The dimension is broadcast only when its row count (given, or counted here
     on the usually materialised dimension) fits the broadcast budget. Beyond
-    that the join shuffles both sides on the id, except for hot ids (see
-    ``hot_ids``): their fact rows are joined against a broadcast of only their
-    dimension rows, so a movie holding a third of all ratings never lands in
-    one shuffle partition. Adaptive execution can still split any remaining
-    oversized partition.
+    that both sides are shuffled on the id and a part number. The rows of a hot
+    id (``hot``: its number of parts, see ``hot_ids``; found here if not given)
+    and rows without an id are dealt to several parts by their contents, and the
+    few dimension rows of hot ids are repeated for each part. So a movie holding
+    a third of all ratings never lands in one task, and ``fact`` is read once.
     """
     spark = fact.sparkSession
     side = dim.select(F.col(dim_col).alias("_lookup_id"), F.col(key)).where(F.col("_lookup_id").isNotNull())
     rows = dim_rows if dim_rows is not None else side.count()
-    budget = broadcast_budget_rows(spark)
-    if rows <= budget:
+    if rows <= broadcast_budget_rows(spark):
         return fact.join(F.broadcast(side), fact[fact_col] == F.col("_lookup_id"), "left").drop("_lookup_id")
 
-    hot = hot_ids(fact, fact_col, shuffle_partitions(spark))
-    hot_side = side.where(F.col("_lookup_id").isin(hot)) if hot else None
-    if not hot or hot_side.count() > budget:
-        return fact.join(side, fact[fact_col] == side["_lookup_id"], "left").drop("_lookup_id")
-    is_hot = F.col(fact_col).isin(hot)
-    hot_rows = fact.where(is_hot).join(F.broadcast(hot_side), F.col(fact_col) == F.col("_lookup_id"), "left")
-    cold_side = side.where(~F.col("_lookup_id").isin(hot))
-    cold_rows = fact.where(F.col(fact_col).isNull() | ~is_hot).join(
-        cold_side, F.col(fact_col) == F.col("_lookup_id"), "left"
-    )
-    return hot_rows.unionByName(cold_rows).drop("_lookup_id")
+    partitions = shuffle_partitions(spark)
+    if hot is None:
+        hot = hot_ids(fact, [fact_col], partitions)[fact_col]
+
+    def parts(col: str):
+        """How many parts the rows of an id have."""
+        if not hot:
+            return F.lit(1)
+        number = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
+        return F.when(F.col(col).isin(list(hot)), number[F.col(col)]).otherwise(1)
+
+    count = F.when(F.col(fact_col).isNull(), partitions).otherwise(parts(fact_col))
+    dealt = fact.withColumn("_part", F.when(count > 1, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), count)).otherwise(0).cast("int"))
+    side = side.withColumn("_lookup_part", F.explode(F.sequence(F.lit(0), parts("_lookup_id") - 1)))
+    same = (F.col(fact_col) == F.col("_lookup_id")) & (F.col("_part") == F.col("_lookup_part"))
+    return dealt.join(side, same, "left").drop("_lookup_id", "_lookup_part", "_part")

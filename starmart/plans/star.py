@@ -20,12 +20,12 @@ import threading
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import date_parts, strict_date, utc_date
 from starmart.operators.keys import dense_key, small_dense_key
-from starmart.operators.lookup import lookup_key
+from starmart.operators.lookup import broadcast_budget_rows, hot_ids, lookup_key, shuffle_partitions
 from starmart.session import new_work_dir, run_jobs, session_key
 from starmart.sources.tables import RawSources, folder_state, load_sources
 
@@ -89,16 +89,21 @@ class Dimensions:
 
 def _resolve(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach user_sk, movie_sk and date_sk to a source frame with userId, movieId, tstamp."""
+    spark, hot = fact.sparkSession, {}
+    budget = broadcast_budget_rows(spark)
+    large = [c for c, rows in (("userId", dims.user_rows), ("movieId", dims.movie_rows)) if rows is not None and rows > budget]
+    if large:  # ids are sampled from the source itself, before any join
+        hot = hot_ids(fact, large, shuffle_partitions(spark))
     with_date = fact.withColumn("_date", _date_of(fact))
-    keyed = lookup_key(with_date, dims.dim_user, "userId", "userId", "user_sk", dims.user_rows)
-    keyed = lookup_key(keyed, dims.dim_movie, "movieId", "movieId", "movie_sk", dims.movie_rows)
+    keyed = lookup_key(with_date, dims.dim_user, "userId", "userId", "user_sk", dims.user_rows, hot.get("userId"))
+    keyed = lookup_key(keyed, dims.dim_movie, "movieId", "movieId", "movie_sk", dims.movie_rows, hot.get("movieId"))
     # dim_date holds one row per calendar day of the data: always small enough to broadcast.
     dates = F.broadcast(dims.dim_date.select(F.col("full_date").alias("_date_key"), "date_sk").where("_date_key IS NOT NULL"))
     return keyed.join(dates, keyed["_date"] == dates["_date_key"], "left").drop("_date_key", "_date")
 
 
-def build_fact_user_rating(src: RawSources, dims: Dimensions) -> DataFrame:
-    """Both rating cohorts stacked with a source tag, ids swapped for keys."""
+def build_fact_user_rating(src: RawSources, dims: Dimensions, *more: str | Column) -> DataFrame:
+    """Both rating cohorts stacked with a source tag, ids swapped for keys; ``more`` columns of the sources stay."""
     stacked = src.rating_history.withColumn("rating_source", F.lit("history")).union(
         src.additional_ratings.withColumn("rating_source", F.lit("additional"))
     )
@@ -109,11 +114,12 @@ def build_fact_user_rating(src: RawSources, dims: Dimensions) -> DataFrame:
         F.col("rating").cast("double").alias("rating"),
         F.col("tstamp").alias("rating_timestamp"),
         "rating_source",
+        *more,
     )
 
 
-def build_fact_belief(src: RawSources, dims: Dimensions) -> DataFrame:
-    """Belief answers with keys, snake-case names and a strictly parsed watch date."""
+def build_fact_belief(src: RawSources, dims: Dimensions, *more: str | Column) -> DataFrame:
+    """Belief answers with keys, snake-case names and a strictly parsed watch date, and ``more`` columns of the source."""
     return _resolve(src.beliefs, dims).select(
         "user_sk",
         "movie_sk",
@@ -127,17 +133,19 @@ def build_fact_belief(src: RawSources, dims: Dimensions) -> DataFrame:
         "src",
         F.col("systemPredictRating").alias("system_predict_rating"),
         F.col("tstamp").alias("belief_timestamp"),
+        *more,
     )
 
 
-def build_fact_recommendation(src: RawSources, dims: Dimensions) -> DataFrame:
-    """Served recommendations with keys; every row kept."""
+def build_fact_recommendation(src: RawSources, dims: Dimensions, *more: str | Column) -> DataFrame:
+    """Served recommendations with keys, every row kept, and ``more`` columns of the source."""
     return _resolve(src.recommendations, dims).select(
         "user_sk",
         "movie_sk",
         "date_sk",
         F.col("predictedRating").alias("predicted_rating"),
         F.col("tstamp").alias("recommendation_timestamp"),
+        *more,
     )
 
 

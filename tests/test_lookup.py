@@ -21,26 +21,28 @@ def _result(df):
 
 
 def test_hot_ids_found_from_a_sample(spark):
-    assert hot_ids(_fact(spark), "id", partitions=4, fraction=0.2) == ["hot"]
+    found = hot_ids(_fact(spark), ["id", "row"], partitions=4, fraction=0.2)
+    assert list(found["id"]) == ["hot"] and found["id"]["hot"] in (2, 3) and found["row"] == {}
 
 
-def test_split_join_equals_broadcast_join(spark):
-    fact, dim = _fact(spark), _dim(spark)
+def test_shuffled_join_equals_broadcast_join(spark, tmp_path):
+    _fact(spark).coalesce(1).write.parquet(f"{tmp_path}/fact")
+    fact, dim = spark.read.parquet(f"{tmp_path}/fact"), _dim(spark)
     broadcast = _result(lookup_key(fact, dim, "id", "id", "sk"))
-    before = spark.conf.get("starmart.broadcast.maxBytes", None)
+    before = {name: spark.conf.get(name, None) for name in ("starmart.broadcast.maxBytes", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     try:
-        spark.conf.set("starmart.broadcast.maxBytes", str(96 * 10))  # room for the hot id only
-        split = lookup_key(fact, dim, "id", "id", "sk")
-        plan = split._jdf.queryExecution().executedPlan().toString()
-        assert "Union" in plan
-        assert _result(split) == broadcast
-        spark.conf.set("starmart.broadcast.maxBytes", "0")  # no broadcast at all: plain shuffle join
-        assert _result(lookup_key(fact, dim, "id", "id", "sk")) == broadcast
+        for name in before:
+            spark.conf.set(name, "false" if name.endswith("enabled") else "-1")
+        hot = hot_ids(fact, ["id"], partitions=4, fraction=0.2)["id"]
+        for given in (hot, {}, None, {"hot": 3, "unknown": 2, "7": 5}):
+            assert _result(lookup_key(fact, dim, "id", "id", "sk", hot=given)) == broadcast
+        joined = lookup_key(fact, dim, "id", "id", "sk", dim_rows=502, hot={"hot": 8})
+        assert joined._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        tasks = [r.id for r in joined.select("id", F.spark_partition_id().alias("task")).distinct().collect()]
+        assert tasks.count("hot") > 1 and tasks.count(None) > 1 and tasks.count("7") == 1
     finally:
-        if before is None:
-            spark.conf.unset("starmart.broadcast.maxBytes")
-        else:
-            spark.conf.set("starmart.broadcast.maxBytes", before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert len(broadcast) == fact.count() + fact.where(F.col("id") == "7").count()
 
 
