@@ -69,7 +69,11 @@ def entity_kpis(
     row is multiplied (the fan-out of a join on the key alone), computed
     without materialising the product.
     """
-    stats = rating_stats(fact, key, measure, ts)
+    return kpis_of(dim, rating_stats(fact, key, measure, ts), key, repeat)
+
+
+def kpis_of(dim: DataFrame, stats: DataFrame, key: str, repeat: DataFrame | None = None) -> DataFrame:
+    """``entity_kpis`` from one row of ``rating_stats`` per key."""
     out = dim.join(stats, key, "left")
     k = F.lit(1)
     if repeat is not None:
@@ -102,7 +106,11 @@ def titles_over(fact: DataFrame, dim: DataFrame, key: str, label: str, measure:
     Columns: label, total (all rows, NULL measures included), mean (of the
     non-NULL measures, NULL if none) and mean_round.
     """
-    per_key = group_rating_summary(fact, key, measure)
+    return titles_of(group_rating_summary(fact, key, measure), dim, key, label, more_than)
+
+
+def titles_of(per_key: DataFrame, dim: DataFrame, key: str, label: str, more_than: int) -> DataFrame:
+    """``titles_over`` from one row of ``group_rating_summary`` per key."""
     by_label = per_key.join(dim.select(key, label), key).groupBy(label).agg(
         F.sum("_rows").alias("total"),
         merge_exact_sums("_sum").alias("_s"),
@@ -133,7 +141,11 @@ def explode_tags(df: DataFrame, col: str, sep: str = "|", trim: bool = False, nu
 
 def tag_rating_performance(fact: DataFrame, dim: DataFrame, key: str, tags: str, measure: str) -> DataFrame:
     """Mean measure, fact rows and distinct keys per trimmed tag of the dimension."""
-    per_key = group_rating_summary(fact, key, measure)
+    return tag_performance_of(group_rating_summary(fact, key, measure), dim, key, tags)
+
+
+def tag_performance_of(per_key: DataFrame, dim: DataFrame, key: str, tags: str) -> DataFrame:
+    """``tag_rating_performance`` from one row of ``group_rating_summary`` per key."""
     rated = per_key.join(dim.select(key, tags), key)
     return explode_tags(rated, tags, trim=True).groupBy("tag").agg(
         exact_ratio(merge_exact_sums("_sum"), F.sum("_cnt")).alias("mean"),
@@ -180,6 +192,11 @@ def error_by_tag(df: DataFrame, dim: DataFrame, key: str, tags: str, predicted:
     per_key = scorable(df, predicted, expected).where(F.col(key).isNotNull()).groupBy(key).agg(
         exact_sum(e).alias("_sum"), F.count(F.lit(1)).alias("_cnt")
     )
+    return tag_error_of(per_key, dim, key, tags, digits)
+
+
+def tag_error_of(per_key: DataFrame, dim: DataFrame, key: str, tags: str, digits: int = 4) -> DataFrame:
+    """``error_by_tag`` from one row per key with the summed error ``_sum`` and its row count ``_cnt``."""
     tagged = explode_tags(per_key.join(dim.select(key, tags), key), tags, null_as="")
     return tagged.groupBy("tag").agg(
         round_half_away(exact_ratio(merge_exact_sums("_sum"), F.sum("_cnt")), digits).alias("mae"),
@@ -193,7 +210,11 @@ def period_volume(fact: DataFrame, dim_date: DataFrame, name: str) -> DataFrame:
     Rows are counted per date key first, so only one row per day meets the
     (broadcast, calendar-bounded) date dimension.
     """
-    per_day = fact.where(F.col("date_sk").isNotNull()).groupBy("date_sk").agg(F.count(F.lit(1)).alias("_n"))
+    return period_volume_of(fact.groupBy("date_sk").agg(F.count(F.lit(1)).alias("_n")), dim_date, name)
+
+
+def period_volume_of(per_day: DataFrame, dim_date: DataFrame, name: str) -> DataFrame:
+    """``period_volume`` from the row counts ``_n`` of the date keys."""
     days = F.broadcast(dim_date.select("date_sk", "year", "month"))
     return (
         per_day.join(days, "date_sk")

@@ -56,7 +56,7 @@ VERSION_SCHEMA = T.StructType([
 DIMENSION_KEYS = {"dim_movie": ("movieId", "movie_sk"), "dim_user": ("userId", "user_sk"), "dim_date": ("full_date", "date_sk")}
 
 
-def _unlisted(fact: str) -> str:
+def unlisted(fact: str) -> str:
     """Where the rows of a fact stay whose movie isn't in the catalog."""
     return f"{fact}_unlisted"
 
@@ -104,7 +104,7 @@ def stored_star(tables: StoredTables) -> StarSchema:
     """The star schema as stored after the newest delivery."""
     frames = {name: tables.read(name) for name in DIMENSIONS}
     for name in FACTS:
-        frames[name] = tables.read(name).unionByName(tables.read(_unlisted(name))).drop("unlisted_id")
+        frames[name] = tables.read(name).unionByName(tables.read(unlisted(name))).drop("unlisted_id")
     return StarSchema(**frames)
 
 
@@ -120,7 +120,7 @@ def _write_facts(tables: StoredTables, src: RawSources, dims: Dimensions) -> dic
         written = tables.spark.read.schema(built.schema).parquet(path)
         sizes = {r["apart"]: r["count"] for r in written.groupBy("apart").count().collect()}
         parts = {}
-        for table, which in ((name, False), (_unlisted(name), True)):
+        for table, which in ((name, False), (unlisted(name), True)):
             if which in sizes:
                 parts[table] = f"{path}/apart={str(which).lower()}", sizes[which]
             else:  # partitioned writes leave no folder without rows
@@ -162,7 +162,7 @@ def _listed_now(tables: StoredTables, name: str, catalog: DataFrame) -> tuple[Da
     again = small(catalog.where("known_sk IS NOT NULL").select("known_sk", F.col("movie_sk").alias("_new")))
     earlier = tables.read(name)
     repeated = earlier.join(again, earlier["movie_sk"] == again["known_sk"]).withColumn("movie_sk", F.col("_new")).select(*earlier.columns)
-    waiting = tables.read(_unlisted(name))
+    waiting = tables.read(unlisted(name))
     first = small(catalog.select("movieId", F.col("movie_sk").alias("_new")))
     found = waiting.join(first, waiting["unlisted_id"] == first["movieId"]).withColumn("movie_sk", F.col("_new"))
     found = found.withColumn("unlisted_id", F.lit(None).cast("string")).select(*waiting.columns)
@@ -208,7 +208,7 @@ def load_delivery(
         def settle(name: str) -> None:
             repeated, found, left = _listed_now(tables, name, catalog)
             folders[name].append(tables.write(name, repeated.unionByName(found)))
-            folders[_unlisted(name)] = [tables.write(_unlisted(name), left), facts[_unlisted(name)]]
+            folders[unlisted(name)] = [tables.write(unlisted(name), left), facts[unlisted(name)]]
 
         run_jobs({name: (lambda name=name: settle(name)) for name in FACTS})
     if before_publish is not None:
@@ -217,5 +217,5 @@ def load_delivery(
 
 
 def _sizes(before: StoredTables, after: StoredTables) -> DataFrame:
-    parts = {name: (name, _unlisted(name)) if name in FACTS else (name,) for name in DELIVERED_TABLES}
+    parts = {name: (name, unlisted(name)) if name in FACTS else (name,) for name in DELIVERED_TABLES}
     return before.spark.createDataFrame([(name, before.rows(*p), after.rows(*p)) for name, p in parts.items()], COUNTS_SCHEMA)

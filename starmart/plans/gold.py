@@ -60,6 +60,10 @@ def user_kpis(star: StarSchema, fanout: bool = True) -> DataFrame:
     seen = beliefs.where(F.col("user_sk").isNotNull() & (F.col("is_seen") == 1)).groupBy("user_sk").agg(
         F.count_distinct("movie_sk").alias("total_movies_seen")
     )
+    return user_columns(kpis, rated, seen)
+
+
+def user_columns(kpis: DataFrame, rated: DataFrame, seen: DataFrame) -> DataFrame:
     return kpis.join(rated, "user_sk", "left").join(seen, "user_sk", "left").select(
         "user_sk",
         F.col("total").alias("total_ratings"),
@@ -82,6 +86,10 @@ def movie_kpis(star: StarSchema) -> DataFrame:
         "rating",
         "rating_timestamp",
     )
+    return movie_columns(kpis)
+
+
+def movie_columns(kpis: DataFrame) -> DataFrame:
     return kpis.select(
         "movie_sk",
         "title",
@@ -100,7 +108,11 @@ def _titles(star: StarSchema) -> DataFrame:
 
 def top_10_movies(star: StarSchema) -> DataFrame:
     """The ten titles with the highest mean rating among titles with more than 50 rating rows."""
-    ranked = _titles(star).orderBy(F.col("mean").desc_nulls_last(), F.col("title").asc_nulls_first()).limit(TOP_TITLES)
+    return best_titles(_titles(star))
+
+
+def best_titles(titles: DataFrame) -> DataFrame:
+    ranked = titles.orderBy(F.col("mean").desc_nulls_last(), F.col("title").asc_nulls_first()).limit(TOP_TITLES)
     return ranked.select(
         "title",
         F.col("mean").alias("avg_rating"),
@@ -111,7 +123,11 @@ def top_10_movies(star: StarSchema) -> DataFrame:
 
 def movies_50_plus(star: StarSchema) -> DataFrame:
     """Every title with more than 50 rating rows, most rated first."""
-    return _titles(star).orderBy(F.col("total").desc(), F.col("title").asc_nulls_first()).select(
+    return most_rated_titles(_titles(star))
+
+
+def most_rated_titles(titles: DataFrame) -> DataFrame:
+    return titles.orderBy(F.col("total").desc(), F.col("title").asc_nulls_first()).select(
         "title",
         F.col("total").alias("total_ratings"),
         F.col("mean").alias("avg_rating"),
@@ -121,7 +137,10 @@ def movies_50_plus(star: StarSchema) -> DataFrame:
 
 def genre_performance(star: StarSchema) -> DataFrame:
     """Mean rating, rating rows and distinct rated movies per trimmed genre."""
-    perf = tag_rating_performance(star.fact_user_rating, star.dim_movie, "movie_sk", "genres", "rating")
+    return genre_columns(tag_rating_performance(star.fact_user_rating, star.dim_movie, "movie_sk", "genres", "rating"))
+
+
+def genre_columns(perf: DataFrame) -> DataFrame:
     return perf.select(
         F.col("tag").alias("genre"),
         F.col("mean").alias("avg_rating"),
@@ -137,7 +156,11 @@ def ratings_temporal(star: StarSchema) -> DataFrame:
 
 def recommendation_quality(star: StarSchema) -> DataFrame:
     """MAE, RMSE, bias and accuracy rate of the system's predictions against users' expectations."""
-    return prediction_error(star.fact_belief, "system_predict_rating", "user_predict_rating").select(
+    return quality_columns(prediction_error(star.fact_belief, "system_predict_rating", "user_predict_rating"))
+
+
+def quality_columns(errors: DataFrame) -> DataFrame:
+    return errors.select(
         F.col("mae").alias("mae_global"),
         F.col("rmse").alias("rmse_global"),
         F.col("bias").alias("bias_global"),
@@ -148,7 +171,10 @@ def recommendation_quality(star: StarSchema) -> DataFrame:
 
 def error_by_genre(star: StarSchema) -> DataFrame:
     """Mean absolute prediction error per untrimmed genre token, worst first."""
-    err = error_by_tag(star.fact_belief, star.dim_movie, "movie_sk", "genres", "system_predict_rating", "user_predict_rating")
+    return genre_error_columns(error_by_tag(star.fact_belief, star.dim_movie, "movie_sk", "genres", "system_predict_rating", "user_predict_rating"))
+
+
+def genre_error_columns(err: DataFrame) -> DataFrame:
     return err.orderBy(F.col("mae").desc_nulls_last(), F.col("tag").asc_nulls_first()).select(
         F.col("tag").alias("genre"), F.col("mae").alias("mae_genre"), F.col("n").alias("total_predictions")
     )

@@ -7,11 +7,12 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import delivery
+from starmart.plans import delivery, gold, gold_delivery
 from starmart.plans.star import DIMENSION_BUILDERS, DIMENSIONS, FACT_BUILDERS, FACTS, Dimensions
 from starmart.sources.records import malformed, read_records, well_formed
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import RawSources, load_sources
+from tests.helpers import assert_same
 
 # Made-up records; the second value tells whether the record is well-formed.
 RECORDS = [
@@ -130,3 +131,31 @@ def test_a_delivery_counts_once(spark, delivered):
     root, _, counts, _ = delivered
     again = delivery.load_delivery(spark, _frame(spark, RECORDS), root, "day 1").collect()
     assert all(r.rows_before == r.rows_after == counts[1][r.table_name][1] for r in again)
+
+
+@pytest.fixture(scope="module")
+def updated(spark, odd_dir, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("gold"))
+    gold_delivery.store_gold(spark, load_sources(spark, odd_dir), root)
+    records = spark.read.parquet(f"{odd_dir}/source_records.parquet")
+    for part in ("record_id % 3 = 0", "record_id % 3 != 0"):
+        counts = gold_delivery.update_gold(spark, records.where(part), root)
+    return root, {r.table_name: r for r in counts.collect()}
+
+
+@pytest.mark.parametrize("name", gold.GOLD_TABLES)
+def test_gold_tables_equal_a_full_computation(spark, updated, name):
+    root, counts = updated
+    tables = delivery.open_tables(spark, root)
+    want = gold.GOLD_BUILDERS[name](delivery.stored_star(tables)).toPandas()
+    got = tables.read(name).toPandas()
+    assert_same(got, want)
+    column = gold_delivery.OBSERVATIONS[name]
+    assert counts[name].rows_after == len(want) and counts[name].observations_after == (want[column].sum() if column else None)
+
+
+def test_malformed_records_change_no_gold_table(spark, updated):
+    root, counts = updated
+    bad = _frame(spark, [r for r in RECORDS if not r[2]])
+    after = gold_delivery.update_gold(spark, bad, root).collect()
+    assert all((r.rows_before, r.rows_after, r.observations_after) == (counts[r.table_name].rows_after,) * 2 + (counts[r.table_name].observations_after,) for r in after)
