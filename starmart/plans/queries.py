@@ -10,8 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, gold, jobs, recommender, report
+from starmart.plans import (
+    charts,
+    checks,
+    cleaning,
+    delivery,
+    drift,
+    engagement,
+    gold,
+    gold_delivery,
+    jobs,
+    recommender,
+    report,
+    similar,
+)
+from starmart.plans import recommendation_lists as lists
 from starmart.plans.star import session_star
+from starmart.session import new_work_dir
+from starmart.sources import records
 from starmart.sources.tables import load_sources
 
 
@@ -296,3 +312,65 @@ def error_by_certainty(spark: SparkSession, sources_dir: str) -> DataFrame:
 def error_by_study_month(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The system's prediction error per study month."""
     return gold.error_by_study_month(session_star(spark, sources_dir))
+
+
+def bad_row_quarantine(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The malformed records of the delivery in ``source_records``, unchanged, each with the reason."""
+    return records.malformed(records.read_records(_delivered(spark, sources_dir)))
+
+
+def delivery_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Store the star schema, then add the delivery in ``source_records``; rows of every table before and after."""
+    root = new_work_dir(spark, "delivery")
+    delivery.store_star(spark, load_sources(spark, sources_dir), root)
+    return delivery.load_delivery(spark, _delivered(spark, sources_dir), root)
+
+
+def gold_delivery_update(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Store the gold tables, then bring them up to date with the delivery in ``source_records``."""
+    root = new_work_dir(spark, "gold-delivery")
+    gold_delivery.store_gold(spark, load_sources(spark, sources_dir), root)
+    return gold_delivery.update_gold(spark, _delivered(spark, sources_dir), root)
+
+
+def delivery_drift(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Whether the values in ``source_records`` are distributed unlike those of the sources."""
+    root = new_work_dir(spark, "drift")
+    drift.store_profiles(load_sources(spark, sources_dir), root)
+    delivered = records.well_formed(records.read_records(_delivered(spark, sources_dir)))
+    return drift.check_delivery(spark, delivered, root)
+
+
+def recommendation_lists(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """For every user with ratings, the ten unrated movies that a newly trained model expects them to like most."""
+    return lists.recommendation_lists(load_sources(spark, sources_dir))
+
+
+def similar_movies(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """For every movie, the ten movies most alike in who rated them and how."""
+    return similar.similar_movies(load_sources(spark, sources_dir))
+
+
+def user_retention(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Of the users who first rated in a month, the share still rating in each later month."""
+    return engagement.user_retention(load_sources(spark, sources_dir))
+
+
+def expectation_outcome(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Whether users or the system better foresaw the ratings that users later gave."""
+    return engagement.expectation_outcome(load_sources(spark, sources_dir))
+
+
+def genre_charts(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Each genre's ten best-rated titles with more than 50 ratings, through the SQL function ``genre_charts``."""
+    charts.register_genre_charts(session_star(spark, sources_dir))
+    return spark.sql("SELECT * FROM genre_charts(k => 10, n => 50)")
+
+
+def clean_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Set aside source rows that break a quality check and refresh the warehouse from the rest."""
+    return cleaning.clean_refresh(spark, load_sources(spark, sources_dir), new_work_dir(spark, "clean"))
+
+
+def _delivered(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sources_dir.rstrip('/')}/source_records.parquet")
