@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.lines import read_lines_of_records
+
 RECORD = "_record"
+FILE = "_file"
 
 # Reader options for the source files: header row, RFC 4180 quoting with doubled quotes,
 # white space kept as written.
@@ -53,10 +56,12 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_text_fields(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Every declared field as text, plus the whole record where it has another number of fields."""
-    reader = spark.read.schema(_text_schema(schema)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    reader = reader.option("columnNameOfCorruptRecord", RECORD)
-    return reader.csv(path)
+    """Every declared field as text, the whole record where it has another number of fields, and the file it is in."""
+    text, options = _text_schema(schema), {**CSV_OPTIONS, "columnNameOfCorruptRecord": RECORD}
+    if not multi_line:
+        return spark.read.schema(text).options(**options).csv(path).withColumn(FILE, F.input_file_name())
+    record = F.from_csv("text", ", ".join(f"`{f.name}` string" for f in text.fields), {**options, "header": "false", "multiLine": "true"})
+    return read_lines_of_records(spark, path).select(record.alias("record"), F.col("file").alias(FILE)).select("record.*", FILE)
 
 
 @dataclass(frozen=True)
@@ -96,9 +101,9 @@ def read_raw(
     ``on_bad_row`` decides what happens to bad records: ``'fail'`` stops the
     query that reads them, ``'null'`` keeps them with the unparseable fields
     NULL and extra fields dropped, ``'quarantine'`` leaves them out (read them
-    with ``read_quarantined``). ``multi_line`` allows quoted line breaks; it
-    makes each file a single read task, so turn it off for large files known
-    to hold no line breaks inside fields.
+    with ``read_quarantined``). ``multi_line`` allows quoted line breaks. Large
+    files are then still read by several tasks, but twice, so turn it off for
+    files known to hold no line breaks inside fields.
     """
     raw = read_text_fields(spark, path, schema, multi_line)
     checked = check_fields(schema)
@@ -107,7 +112,7 @@ def read_raw(
     if on_bad_row == "quarantine":
         return raw.where(~checked.bad).select(*checked.typed)
     if on_bad_row == "fail":
-        message = F.concat(F.lit("bad record in "), F.input_file_name(), F.lit(": "), checked.reason)
+        message = F.concat(F.lit("bad record in "), F.col(FILE), F.lit(": "), checked.reason)
         return raw.where(F.assert_true(~checked.bad, message).isNull()).select(*checked.typed)
     raise ValueError(f"on_bad_row must be 'fail', 'null' or 'quarantine', not {on_bad_row!r}")
 
@@ -129,7 +134,7 @@ def read_quarantined(
     fields = F.array(*[F.col(f.name) for f in schema.fields])
     return raw.where(checked.bad).select(
         F.lit(source).alias("source"),
-        F.input_file_name().alias("file"),
+        F.col(FILE).alias("file"),
         checked.reason.alias("reason"),
         fields.alias("fields"),
         F.col(RECORD).alias("record"),

@@ -1,10 +1,14 @@
 """Typed CSV reading, table replacement and the catalog, on small files written here."""
 
+import csv
 import datetime
+import io
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources import store
@@ -31,7 +35,7 @@ BAD = 'id,title,score,n,ts\n4,extra,1.0,1,2023-01-01 00:00:00Z,surplus\n5,bad nu
 def _files(text_by_name):
     folder = tempfile.mkdtemp(prefix="starmart-csv-")
     for name, text in text_by_name.items():
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
     return folder
 
@@ -57,6 +61,32 @@ def test_bad_records_fail_null_or_quarantine(spark):
     assert bad == {"4": "extra fields", "5": "unparseable score"}
 
 
+def test_large_files_with_line_breaks_are_read_by_several_tasks(spark):
+    rng = random.Random(8)
+    words = ["a", "", 'say ""x""', "\n", "\r\n", ",", "\n\n", "long " * 30, "é"]
+    field = lambda: '"' + "".join(rng.choices(words, k=rng.randint(0, 4))) + '"'
+    texts = {}
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n"), ("c.csv", "\n")):
+        rows = [f"{name}{i},{field() if rng.random() < 0.6 else 'plain'},1.5,{i}" for i in range(300)]
+        header = '"id\nof",title,score,n,ts' if name == "c.csv" else "id,title,score,n,ts"
+        texts[name] = end.join([header, *rows]) + (end if name == "b.csv" else "")
+    folder = _files(texts)
+    want = sorted((r[0], r[1], r[3]) for text in texts.values() for r in list(csv.reader(io.StringIO(text, newline="")))[1:])
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("64", "700", "20000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1")
+            rows = read_raw(spark, folder, SCHEMA)
+            assert sorted((r.id, r.title or "", str(r.n)) for r in rows.collect()) == want
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+        tasks = read_raw(spark, f"{folder}/a.csv", SCHEMA).select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 2
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_csv_round_trip(spark):
     df = spark.createDataFrame(
         [("a", 'x, "y"', 1.5, 2, datetime.datetime(2020, 5, 1, 1, 2, 3, 4)), ("b", None, None, None, None), ("c", "é\n中", -1.0, 0, None)],
