@@ -3,9 +3,10 @@
 Instead of running each check as its own query, the report makes one grouped
 pass over each dimension and fact (GROUPING SETS: the empty set for row-level
 counts such as NULLs, ranges, rules and rows, plus one set per key or grain
-for repeated values and distinct keys; see ``operators.profile``). The orphan
-checks reuse the rating fact's rows per key from that same pass. The results are collected into one wide row and
-unpivoted into ``(check_name, metric, observed, passed)``.
+for repeated values and distinct keys; see ``operators.profile``). The keys of a
+sound dimension run from 1 to its number of rows, so the same pass finds
+orphans; only for other dimensions are they joined. The results are collected
+into one wide row and unpivoted into ``(check_name, metric, observed, passed)``.
 
 Pass rules: duplicate, NULL, range, rule and orphan counts pass when 0; both
 rows of a parity check pass when its two counts are equal; both rows of a
@@ -68,11 +69,25 @@ def _fact_profile(fact: DataFrame, tag: str, row_counts: dict[str, Column]) -> t
     return summary, grouped, cols
 
 
+def _dense_keys(star: StarSchema) -> dict[str, int]:
+    """The number of rows of each dimension whose keys are just 1 to that number."""
+    stats = []
+    for ent, dim, _ in _ENTITIES:
+        key = F.col(f"{ent}_sk")
+        found = getattr(star, dim).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"), F.max(key).alias("high"))
+        stats.append(found.select(F.lit(ent).alias("ent"), "*"))
+    return {r.ent: r.rows for r in reduce(DataFrame.union, stats).collect() if r.low == 1 and r.high == r.keys == r.rows}
+
+
 def _wide_row(star: StarSchema, src: RawSources) -> DataFrame:
+    # With dense keys, a rating's key is absent from its dimension if it lies outside the range; no join is needed.
+    dense = _dense_keys(star)
+    orphans = {f"orphan_{ent}s": F.count_if(~F.col(f"{ent}_sk").between(1, rows)) for ent, rows in dense.items()}
     rating, rating_groups, rating_cols = _fact_profile(
         star.fact_user_rating,
         "rating",
         {
+            **orphans,
             **_nulls("rating", _FK),
             "rating_loose": F.count_if(out_of_range("rating", *LOOSE_RANGE)),
             "rating_star": F.count_if(out_of_range("rating", *STAR_RANGE)),
@@ -117,6 +132,8 @@ def _wide_row(star: StarSchema, src: RawSources) -> DataFrame:
         row_count(src.recommendations, "recommendation_raw"),
     ]
     for ent, dim, _ in _ENTITIES:
+        if ent in dense:
+            continue
         per_key = key_rows(rating_groups, rating_cols, f"{ent}_sk")
         frames.append(orphans_from_key_rows(per_key, getattr(star, dim), f"{ent}_sk", f"orphan_{ent}s"))
     return one_row(*frames)

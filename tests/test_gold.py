@@ -4,9 +4,11 @@ import datetime
 import math
 from statistics import stdev
 
+from pyspark.sql import functions as F
+
 from starmart.plans.gold import user_kpis
 from starmart.plans.report import quality_report
-from starmart.plans.star import StarSchema
+from starmart.plans.star import StarSchema, session_star
 from starmart.plans import checks, queries as q
 from starmart.sources.tables import load_sources
 
@@ -180,3 +182,16 @@ def test_recommendations_count_as_accepted_when_rated_later(spark):
         dim_date=spark.createDataFrame(dates, "date_sk long, full_date date, year long, month long, day long, quarter long, week long"),
     )
     assert [tuple(r) for r in recommendation_acceptance(star).collect()] == [(2023, 1, 4, 2, 0.5), (2023, 2, 1, 0, 0.0)]
+
+
+def test_report_counts_orphans_with_dense_and_other_keys(spark, odd_dir):
+    star, src = session_star(spark, odd_dir), load_sources(spark, odd_dir)
+    names = ("orphan_users", "orphan_movies", "orphan_dates")
+    orphans = lambda s: {r.metric: r.observed for r in quality_report(s, src).where(F.col("metric").isin(*names)).collect()}
+    last = star.dim_movie.agg(F.max("movie_sk")).first()[0]
+    one = star.fact_user_rating.where("movie_sk IS NOT NULL").first().movie_sk
+    lost = star.fact_user_rating.where(F.col("movie_sk") == one).count()
+    # the key of the chosen movie is out of range in the fact, or missing from the dimension
+    moved = star.fact_user_rating.withColumn("movie_sk", F.when(F.col("movie_sk") == one, last + 5).otherwise(F.col("movie_sk")))
+    for changed in ({"fact_user_rating": moved}, {"dim_movie": star.dim_movie.where(F.col("movie_sk") != one)}):
+        assert orphans(StarSchema(**{**star.as_dict(), **changed})) == {"orphan_users": 0, "orphan_movies": lost, "orphan_dates": 0}

@@ -69,3 +69,9 @@ def test_facts_are_aggregated_before_any_join(spark, tiny_dir, name):
             for relation in _unaggregated_relations(child):
                 # a fact reaches a join only through a per-entity aggregate
                 assert "rating_timestamp" not in relation and "belief_timestamp" not in relation
+
+
+def test_quality_report_scans_each_fact_once(spark, tiny_dir):
+    plan = q.quality_report(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("rating_timestamp", "belief_timestamp", "recommendation_timestamp"):
+        assert len([line for line in plan.split("\n") if "Relation [" in line and column in line]) == 1
