@@ -19,6 +19,7 @@ import datetime
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from starmart.plans.star import (
     StarSchema,
 )
 from starmart.session import run_jobs
+from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.store import append_record, register, write_version
 from starmart.sources.tables import RawSources
 
@@ -262,9 +264,12 @@ def register_warehouse(spark: SparkSession, src: RawSources, star: StarSchema, l
 
 
 def catalog_summary(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Row count of every registered view, each counted through ``spark.sql``."""
-    parts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row count of every registered view; a dataset with two names is counted once, through ``spark.sql``."""
+    other = {f"raw_{name}" if name in SOURCE_SCHEMAS else name: legacy for name, legacy in LEGACY_VIEW_NAMES.items()}
+    again = {other[n] for n in names if other.get(n, n) != n}
+    parts = []
+    for name in names:
+        if name not in again:
+            known = ", ".join(f"'{n}'" for n in dict.fromkeys((name, other.get(name, name))) if n in names)
+            parts.append(spark.sql(f"SELECT explode(array({known})) AS view_name, row_count FROM (SELECT COUNT(*) AS row_count FROM {name})"))
+    return reduce(DataFrame.unionByName, parts)
