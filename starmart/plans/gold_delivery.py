@@ -26,7 +26,7 @@ from starmart.operators.metrics import (
 )
 from starmart.plans import gold
 from starmart.plans.delivery import StoredTables, load_delivery, open_tables, store_star, unlisted
-from starmart.session import run_jobs
+from starmart.session import run_jobs, work_root
 from starmart.sources.tables import RawSources
 
 COUNTS_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, observations_after bigint"
@@ -139,6 +139,7 @@ def _gold(parts: dict[str, DataFrame], dim_movie: DataFrame, dim_user: DataFrame
 def _refresh_gold(tables: StoredTables, folders: dict[str, list[tuple[str, int]]]) -> dict[str, list[tuple[str, int]]]:
     """Merge the fact rows that ``folders`` adds to ``tables`` into the partial results, and write the gold tables anew."""
     spark = tables.spark
+    work_root(spark)  # a checkpoint folder must exist before checkpoint()
     now = StoredTables(spark, tables.root, dict(folders))
     added = StoredTables(spark, tables.root, {name: [p for p in parts if p not in tables.folders.get(name, [])] for name, parts in folders.items()})
     facts = added.read("fact_user_rating"), added.read("fact_belief")
@@ -160,7 +161,8 @@ def _refresh_gold(tables: StoredTables, folders: dict[str, list[tuple[str, int]]
     new |= {name: [part] for name, part in done.items()}
 
     apart = _reduced(now.read(unlisted("fact_user_rating")), now.read(unlisted("fact_belief")))
-    parts = {name: _merge(spark.read.parquet(done[name][0]), apart[name], key) for name, key in BY_KEY.items()}
+    # Several gold tables share each part, so it is computed once.
+    parts = {name: _merge(spark.read.parquet(done[name][0]), apart[name], key).checkpoint() for name, key in BY_KEY.items()}
     tables_now = _gold(parts, now.read("dim_movie"), now.read("dim_user"), now.read("dim_date"))
     done = run_jobs({name: (lambda name=name: tables.write(name, tables_now[name])) for name in gold.GOLD_TABLES})
     return new | {name: [part] for name, part in done.items()}
