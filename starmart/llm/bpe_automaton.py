@@ -13,7 +13,7 @@ of the arcs taken.
 
 Texts are cut at ASCII white space, which no token spans, and the encoding of
 every distinct piece is remembered in the task's process up to a fixed number of
-pieces, so memory stays bounded on any corpus.
+bytes, so memory stays bounded on any corpus, very long pieces included.
 
 Defined results: NULL and blank texts have no tokens, an empty decoded text and
 the digest of the empty string. Repeated rows are encoded alike. The output holds
@@ -37,7 +37,8 @@ from tokenizers import Tokenizer
 from starmart.llm.batches import as_bytes, keyed_texts, slices
 
 WORD_END = "</w>"
-MAX_CACHED = 400_000
+MAX_CACHED = 80 << 20  # bytes, about, of remembered pieces and their ids
+_ENTRY = 190  # bytes that an entry takes besides its contents
 # Printable characters that NFC and white-space rules leave alone, and whose letter and number classes are settled.
 _PLAIN = regex.compile("[!-~¡-ɏ]+")
 
@@ -84,27 +85,29 @@ class Automaton:
         for token, k in row.items():
             bits = reads[k, :width].tobytes()
             self.arcs[token] = (vocab[token], leads[k], rows.setdefault(bits, bits))
-        self.longest = max(map(len, self.arcs))
+        self.reach: dict[str, int] = {}  # length of the longest label by its first three symbols
+        for token in self.arcs:
+            label = token.removesuffix(WORD_END)
+            self.reach[label[:3]] = max(self.reach.get(label[:3], 2), len(label))
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word given in the vocabulary's symbols, its last one marked as the word's end."""
-        n, arcs, longest = len(word), self.arcs, self.longest
-        states, taken = [0], [(0, 0)]
-        for end in range(1, n + 1):
-            tail = WORD_END if end == n else ""
-            for begin in range(end - 1, max(-1, end - 1 - longest), -1):
-                arc = arcs.get(word[begin:end] + tail)
-                if arc is not None:
-                    state = states[begin]
-                    if arc[2][state >> 3] >> (state & 7) & 1:
-                        states.append(arc[1])
-                        taken.append((begin, arc[0]))
-                        break
-        ids, at = [], n
-        while at:
-            at, token = taken[at]
-            ids.append(token)
-        return ids[::-1]
+        n, arcs, reach = len(word), self.arcs, self.reach
+        at, state, end = 0, 0, min(n, reach.get(word[:3], 2))
+        taken, dead = [], set()  # arcs followed; places from which no path leads to the word's end
+        while at < n:
+            while end > at:
+                arc = arcs.get(word[at:end] if end < n else word[at:] + WORD_END)
+                if arc is not None and arc[2][state >> 3] >> (state & 7) & 1 and (end, arc[1]) not in dead:
+                    taken.append((at, state, end, arc[0]))
+                    at, state, end = end, arc[1], min(n, end + reach.get(word[end : end + 3], 2))
+                    break
+                end -= 1
+            else:  # the longest arcs led nowhere: step back and try a shorter one
+                dead.add((at, state))
+                at, state, end, _ = taken.pop()
+                end -= 1
+        return [arc[3] for arc in taken]
 
 
 @lru_cache(maxsize=2)
@@ -118,16 +121,19 @@ def compile_tokenizer(path: str) -> tuple[str, Automaton]:
 
 
 class Remembered(dict):
-    """What ``make`` gives for each piece of text; forgets everything at a fixed size."""
+    """What ``make`` gives for each piece of text; forgets everything when its memory reaches a bound."""
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.room = make, MAX_CACHED
 
     def __missing__(self, piece):
-        if len(self) >= MAX_CACHED:
+        value = self.make(piece)
+        self.room -= len(piece) + len(value) + _ENTRY
+        if self.room < 0:
             self.clear()
-        value = self[piece] = self.make(piece)
+            self.room = MAX_CACHED
+        self[piece] = value
         return value
 
 

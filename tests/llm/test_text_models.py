@@ -26,6 +26,14 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs, texts, odd_ro
     assert {r.doc_id: r.decoded for r in again} == {r.doc_id: r.decoded for r in got}
 
 
+def test_remembered_pieces_are_bounded_by_their_size(monkeypatch):
+    monkeypatch.setattr(bpe_automaton, "MAX_CACHED", 50_000)
+    made = bpe_automaton.Remembered(lambda piece: piece * 4)
+    for k in range(200):
+        assert made[b"%d" % k * 500] == b"%d" % k * 2000
+        assert sum(len(piece) + len(value) for piece, value in made.items()) <= 50_000
+
+
 def test_sequences_are_gapless_and_hold_every_piece(docs, odd_rows):
     pieces = packing.cut(docs, PATH, capacity=64)
     rows = packing.pack(pieces, capacity=64, group_pieces=20).collect()
@@ -48,7 +56,7 @@ def test_exchanges_save_a_bin_that_best_fit_needs():
         assert sorted(p for b in better for p in b) == list(range(30))
         assert all(sum(lengths[p] for p in b) <= 100 for b in better)
         saved += len(first) - len(better)
-    assert saved >= 0
+    assert saved > 0
 
 
 def test_rules_measure_repeats_and_policies_read_the_ledger(docs, odd_rows):
