@@ -129,10 +129,11 @@ class Remembered(dict):
 
     def __missing__(self, piece):
         value = self.make(piece)
-        self.room -= len(piece) + len(value) + _ENTRY
-        if self.room < 0:
+        size = len(piece) + len(value) + _ENTRY
+        if size > self.room:
             self.clear()
             self.room = MAX_CACHED
+        self.room -= size
         self[piece] = value
         return value
 
