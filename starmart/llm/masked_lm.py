@@ -6,17 +6,19 @@ pseudo-log-likelihood.
 
 The words of all documents are counted. Those seen at least ``LEAST`` times, up to
 ``KNOWN`` of them, are the vocabulary: the network tells them apart, as context and as
-the word to predict. It predicts in two steps, both from the context: first a class,
-then the word within its class. The most frequent words are classes of their own, all
-others are dealt to shared ones by hash. Words outside the vocabulary are one member of
-their class, and their share of its count does the rest, so every word has a probability
-of its own. The counts of up to ``COUNTED`` such words travel with the model; rarer ones
-meet theirs in a join.
-
-Training runs where the data is: each partition learns on masked positions of all its
-documents, from common starting weights, and the weights are averaged by the number of
-words learned from. Each round masks other positions, and all rounds together every one.
-What reaches the driver is one set of weights, whatever the size of the corpus.
+the word to predict. A hash places each word in one of ``GROUPS`` groups, the leaves of a
+tree with two levels. The network predicts the way there and then the word within its
+group, each from the context. Words outside the vocabulary are one member of their group,
+and their share of its count does the rest, so every word has a probability of its own.
+The counts of up to ``COUNTED`` such words travel with the model; rarer ones meet theirs
+in a join.
+
+Words are numbered once. Documents are then dealt by hash to training groups of about
+``GROUP_WORDS`` words, in an order set by that hash, so the scores don't depend on how the
+table is split. Each group learns on masked positions of all its documents, from common
+starting weights, and the weights are averaged, in several levels, by the number of words
+learned from. Each round masks other positions, and all rounds together every one. What
+reaches the driver is one set of weights, whatever the size of the corpus.
 
 Defined results: NULL and blank texts have no words, a log-likelihood of zero and
 a NULL mean. Very long texts are scored in parts of fixed size. Only the named columns are read.
@@ -29,76 +31,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import as_bytes, keyed_texts, slices
+from starmart.llm.batches import as_bytes, byte_offsets, keyed_texts, slices
 from starmart.session import work_root
 
-OWN_CLASSES, SHARED_CLASSES = 192, 192
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+BRANCHES = 32
+GROUPS = BRANCHES**2
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
-ROUNDS, PART, STEP = 2, 512, 512
-SPAN = 1 << 14  # positions that are sorted by class at once
-RATE, WORD_RATE = 0.03, 0.1  # words within a class get fewer steps, so longer ones
+ROUNDS, SPAN, BATCH, STEP = 2, 1 << 16, 1024, 2048  # positions sorted by group at once, in one step of the tree, in one of the network
+RATE, WORD_RATE = 0.05, 0.2  # words within a group get fewer steps, so longer ones
+GROUP_WORDS = 4_000_000
 BLOCK = 1 << 16  # weights in one row when they are averaged
-MAX_CACHED = 400_000
+FAN_IN = 64  # sets of weights averaged by one task
 COUNTED = 50_000
 LEAST, KNOWN = 20, 1 << 16
 
 
 class Vocabulary:
-    """A number for each known word, and one in each shared class for all its other words.
+    """A number for each known word, and one in each group for all its other words.
 
-    The numbers of a shared class follow each other from ``starts`` on, that of the other words first.
+    The numbers of a group follow each other from ``starts`` on, that of the other words first.
     """
 
     def __init__(self, counts: dict[str, int], others: dict[int, int]):
-        ranked = [w.encode() for w in sorted(counts, key=lambda w: (-counts[w], w))]
-        groups: list[list[bytes]] = [[] for _ in range(SHARED_CLASSES)]
-        for word in ranked[OWN_CLASSES:]:
-            groups[shared_class(word) - OWN_CLASSES].append(word)
-        self.numbers = {word: k for k, word in enumerate(ranked[:OWN_CLASSES])}
-        self.starts = OWN_CLASSES + np.cumsum([0] + [len(g) + 1 for g in groups])
-        for start, group in zip(self.starts, groups):
-            self.numbers |= {word: int(start) + k for k, word in enumerate(group, start=1)}
+        groups: list[list[bytes]] = [[] for _ in range(GROUPS)]
+        for word in sorted(counts):
+            groups[group_number(word.encode())].append(word.encode())
+        self.starts = np.cumsum([0] + [len(g) + 1 for g in groups])
+        self.numbers = {word: int(start) + k for start, group in zip(self.starts, groups) for k, word in enumerate(group, start=1)}
         self.size = int(self.starts[-1])  # also the number of the padding
-        self.class_of = np.r_[np.arange(OWN_CLASSES), np.repeat(np.arange(OWN_CLASSES, CLASSES), np.diff(self.starts))].astype(np.uint16)
+        self.group_of = np.repeat(np.arange(GROUPS, dtype=np.int16), np.diff(self.starts))
         self.seen = np.full(self.size, 0.5)
-        self.seen[self.starts[:-1]] += [others.get(k, 0) for k in range(SHARED_CLASSES)]
+        self.seen[self.starts[:-1]] += [others.get(k, 0) for k in range(GROUPS)]
         for word, n in counts.items():
             self.seen[self.numbers[word.encode()]] = n
 
-    def other(self, word: bytes) -> int:
-        """The number of a word that is not known."""
-        return int(self.starts[shared_class(word) - OWN_CLASSES])
-
-
-class Lookup(dict):
-    """The number of each word; those of unknown words are remembered up to a bound."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__(vocabulary.numbers)
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= len(self.vocabulary.numbers) + MAX_CACHED:
-            self.clear()
-            self.update(self.vocabulary.numbers)
-        value = self[word] = self.vocabulary.other(word)
-        return value
-
 
 class Numbers(dict):
-    """A number for each counted word; any other word gets one that stands for its class, from ``len(self)`` on."""
+    """A number for each counted word; any other word gets one that stands for its group, from ``len(self)`` on."""
 
     def __missing__(self, word: bytes) -> int:
-        return len(self) + shared_class(word) - OWN_CLASSES
+        return len(self) + group_number(word)
 
 
-def shared_class(word: bytes) -> int:
-    return OWN_CLASSES + zlib.crc32(word) % SHARED_CLASSES
+def group_number(word: bytes) -> int:
+    return zlib.crc32(word) % GROUPS
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -107,11 +88,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_shares(counts: DataFrame, frequent: list[str]) -> DataFrame:
-    """The log of each word's share of its class, for words that share one."""
-    others = counts.where(~F.col("word").isin(frequent)).withColumn("class", F.crc32("word") % SHARED_CLASSES)
-    totals = others.groupBy("class").agg(F.sum("n").alias("total"))  # one row per shared class
-    return others.join(F.broadcast(totals), "class").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
+def word_shares(others: DataFrame) -> DataFrame:
+    """The log of each word's share of its group, for words outside the vocabulary."""
+    others = others.withColumn("group", F.crc32("word") % GROUPS)
+    totals = others.groupBy("group").agg(F.sum("n").alias("total"))  # one row per group
+    return others.join(F.broadcast(totals), "group").select("word", "n", F.log(F.col("n") / F.col("total")).alias("share"))
 
 
 def most_counted(shares: DataFrame, limit: int) -> list[Row]:
@@ -134,118 +115,133 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     """The words that the network tells apart, and the counts of all others."""
     known = {r["word"]: r["n"] for r in most_counted(counts.where(F.col("n") >= LEAST), KNOWN)}
     others = counts.where(F.col("n") < min(known.values())) if known else counts
-    totals = others.groupBy((F.crc32("word") % SHARED_CLASSES).alias("class")).agg(F.sum("n").alias("n")).collect()  # one row per shared class
-    return Vocabulary(known, {r["class"]: r["n"] for r in totals}), others
+    totals = others.groupBy((F.crc32("word") % GROUPS).alias("group")).agg(F.sum("n").alias("n")).collect()  # one row per group
+    return Vocabulary(known, {r["group"]: r["n"] for r in totals}), others
 
 
 def start_weights(known: Vocabulary, seed: int = 3) -> list[np.ndarray]:
-    """Embeddings, hidden layer, classes and words within classes; without context, each word has its share of the corpus."""
+    """Embeddings, hidden layer, and what chooses each branch, group and word; without context, each has its share of the corpus."""
     rng = np.random.default_rng(seed)
-    shapes = (known.size + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (known.size, HIDDEN), (known.size,)
-    weights = [rng.normal(0, 0.1, shape).astype(np.float32) if len(shape) > 1 else np.zeros(shape, np.float32) for shape in shapes]
-    weights[4] += np.log(np.bincount(known.class_of, known.seen, CLASSES) / known.seen.sum())
-    weights[5][:] = 0  # so that the context says nothing about them yet
-    weights[6] += np.log(known.seen)
-    return weights
-
-
-def _positions(bodies: list[bytes], numbers: Lookup, pad: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers with padding around each text, and where the words stand."""
-    ids = [pad] * 2
-    for body in bodies:
-        ids += map(numbers.__getitem__, body.split())
-        ids += [pad] * 2
-    tokens = np.array(ids, np.int32)
-    return tokens, np.flatnonzero(tokens != pad)
-
-
-def _forward(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Context words, their embeddings, the hidden layer and the scores of every class, the highest being zero."""
+    groups = np.bincount(known.group_of, known.seen, GROUPS)
+    shares = np.log(np.r_[groups.reshape(BRANCHES, BRANCHES).sum(axis=1), groups, known.seen] / known.seen.sum())
+    shapes = (known.size + 1, WIDTH), (len(AROUND) * WIDTH, HIDDEN)
+    drawn = [rng.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
+    return [*drawn, np.zeros(HIDDEN, np.float32), np.zeros((len(shares), HIDDEN), np.float32), shares.astype(np.float32)]
+
+
+def _padded(batch: pa.RecordBatch, pad: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word numbers of all texts with padding around each, where the words stand, and how many each text has."""
+    column = batch.column("ids")
+    ends = byte_offsets(column)
+    sizes = np.diff(ends) // 4
+    at = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    tokens = np.full(len(at) + 2 * len(sizes) + 2, pad, np.int32)
+    if len(at):
+        tokens[at] = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.int32)
+    return tokens, at, sizes
+
+
+def _hidden(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Context words, their embeddings and the hidden layer."""
     context = tokens[at[:, None] + AROUND]
     x = weights[0][context].reshape(len(at), -1)
-    h = np.tanh(x @ weights[1] + weights[2])
-    logits = h @ weights[3]
-    logits += weights[4]
-    logits -= logits.max(axis=1, keepdims=True)
-    return context, x, h, logits
+    return context, x, np.tanh(x @ weights[1] + weights[2])
+
 
+def _odds(h: np.ndarray, members: slice, weights: list[np.ndarray]) -> np.ndarray:
+    """The odds of each member of one choice, within what single precision can hold."""
+    scores = h @ weights[3][members].T
+    scores += weights[4][members]
+    return np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
 
-def _by_class(words: np.ndarray, known: Vocabulary) -> Iterator[tuple[np.ndarray, slice]]:
-    """For each shared class with several members: which of the words are in it, and the numbers of its members."""
-    classes = known.class_of[words]
-    order = np.argsort(classes, kind="stable")
-    ends = np.searchsorted(classes[order], np.arange(OWN_CLASSES, CLASSES + 1))
-    for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(known.starts) > 1)):
-        yield order[ends[k] : ends[k + 1]], slice(int(known.starts[k]), int(known.starts[k + 1]))
 
+def _choices(words: np.ndarray, known: Vocabulary) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The choices of a group within its branch and of a word within its group, for words sorted by group.
 
-def _within(h: np.ndarray, members: slice, weights: list[np.ndarray]) -> np.ndarray:
-    """The scores of the members of a class, the highest being zero."""
-    logits = h @ weights[5][members].T
-    logits += weights[6][members]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits
+    Gives rows that face the same choice, its members, and the member that each row takes.
+    """
+    group = known.group_of[words].astype(np.int64)
+    firsts = BRANCHES + BRANCHES * np.arange(BRANCHES + 1), BRANCHES + GROUPS + known.starts
+    for choice, taken, first in zip((group // BRANCHES, group), (group % BRANCHES, words - known.starts[group]), firsts):
+        ends = np.flatnonzero(np.r_[True, choice[1:] != choice[:-1], True]).tolist()
+        for start, end in zip(ends, ends[1:]):
+            members = slice(int(first[choice[start]]), int(first[choice[start] + 1]))
+            steps = -(-(end - start) // BATCH) if members.stop - members.start > 1 else 0
+            for k in range(steps):
+                rows = slice(start + k, end, steps)
+                yield rows, members, taken[rows]
+
+
+def _by_group(tokens: np.ndarray, span: np.ndarray, weights: list[np.ndarray], known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The order of positions by their word's group, and the hidden layer in that order."""
+    order = np.argsort(known.group_of[tokens[span]], kind="stable")
+    h = np.empty((len(span), HIDDEN), np.float32)
+    for start in range(0, len(span), BATCH):
+        h[start : start + BATCH] = _hidden(tokens, span[order[start : start + BATCH]], weights)[2]
+    return order, h
 
 
 def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], known: Vocabulary) -> np.ndarray:
     """The log-probability of the word at each place, given the words around it."""
-    logs = np.empty(len(at))
+    logs, every, top = np.empty(len(at)), np.arange(BATCH), slice(0, BRANCHES)
     for start in range(0, len(at), SPAN):
         span = at[start : start + SPAN]
-        words, found, hidden = tokens[span], logs[start : start + SPAN], np.empty((len(span), HIDDEN), np.float32)
-        for first in range(0, len(span), PART):
-            part = slice(first, min(first + PART, len(span)))
-            _, _, hidden[part], logits = _forward(tokens, span[part], weights)
-            own = logits[np.arange(len(logits)), known.class_of[words[part]]]
-            found[part] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
-        for rows, members in _by_class(words, known):
-            logits = _within(hidden[rows], members, weights)
-            own = logits[np.arange(len(rows)), words[rows] - members.start]
-            found[rows] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        order, h = _by_group(tokens, span, weights, known)
+        words, found = tokens[span[order]], np.ones(len(span))
+        branch = known.group_of[words] // BRANCHES
+        parts = (slice(k, min(k + BATCH, len(span))) for k in range(0, len(span), BATCH))
+        for choices in ((part, top, branch[part]) for part in parts), _choices(words, known):
+            for rows, members, taken in choices:
+                odds = _odds(h[rows], members, weights)
+                found[rows] *= odds[every[: len(odds)], taken] / odds.sum(axis=1)
+        logs[start + order] = np.log(found)
     return logs
 
 
-def _slope(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The gradient of the mean loss by the scores, in their place."""
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    logits[np.arange(len(logits)), wanted] -= 1
-    logits /= len(logits)
-    return logits
-
-
 def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], known: Vocabulary) -> None:
     """One pass of adaptive gradient steps over the masked positions, in place.
 
-    Embeddings and hidden layer learn from both the classes and the words within them.
+    Embeddings and hidden layer learn from all choices on the way to a word.
     """
+    every = np.arange(max(BATCH, STEP))
 
     def step(k: int, where: slice | np.ndarray, g: np.ndarray, rate: float = RATE) -> None:
         squares[k][where] += g * g
-        weights[k][where] -= rate * g / (np.sqrt(squares[k][where]) + 1e-6)
+        g /= np.sqrt(squares[k][where])
+        g *= rate
+        weights[k][where] -= g
+
+    def choose(h: np.ndarray, members: slice, taken: np.ndarray) -> np.ndarray:
+        """Learn one choice; returns what it asks of the hidden layer."""
+        slope = _odds(h, members, weights)
+        slope /= slope.sum(axis=1, keepdims=True)
+        slope[every[: len(slope)], taken] -= 1
+        back = slope @ weights[3][members]
+        slope /= len(slope)
+        step(3, members, slope.T @ h, WORD_RATE)
+        step(4, members, slope.sum(axis=0), WORD_RATE)
+        return back
 
     for start in range(0, len(at), SPAN):
         span = at[start : start + SPAN]
-        words, wanted = tokens[span], np.zeros((len(span), HIDDEN), np.float32)  # what the words ask of the hidden layer
-        hidden = np.tanh(weights[0][tokens[span[:, None] + AROUND]].reshape(len(span), -1) @ weights[1] + weights[2])
-        for rows, members in _by_class(words, known):
-            h = hidden[rows]
-            slope = _slope(_within(h, members, weights), words[rows] - members.start)
-            wanted[rows] = len(rows) * (slope @ weights[5][members])
-            step(5, members, slope.T @ h, WORD_RATE)
-            step(6, members, slope.sum(axis=0), WORD_RATE)
+        order, h = _by_group(tokens, span, weights, known)
+        asked = np.zeros_like(h)
+        for rows, members, taken in _choices(tokens[span[order]], known):
+            asked[rows] += choose(h[rows], members, taken)
+        wanted = np.empty_like(asked)
+        wanted[order] = asked
+        branch = known.group_of[tokens[span]] // BRANCHES
         for first in range(0, len(span), STEP):
-            part = slice(first, min(first + STEP, len(span)))
-            context, x, h, logits = _forward(tokens, span[part], weights)
-            slope = _slope(logits, known.class_of[words[part]])
-            back = (slope @ weights[3].T + wanted[part] / len(h)) * (1 - h * h)
+            part = slice(first, first + STEP)
+            context, x, h = _hidden(tokens, span[part], weights)
+            back = (wanted[part] + choose(h, slice(0, BRANCHES), branch[part])) * (1 - h * h) / len(h)
             order = np.argsort(context, axis=None)
             near = context.ravel()[order]
             firsts = np.flatnonzero(np.r_[True, near[1:] != near[:-1]])
             inputs = np.add.reduceat((back @ weights[1].T).reshape(-1, WIDTH)[order], firsts, axis=0)
             step(0, near[firsts], inputs)
-            for k, g in enumerate((x.T @ back, back.sum(axis=0), h.T @ slope, slope.sum(axis=0)), start=1):
-                step(k, slice(None), g)
+            step(1, slice(None), x.T @ back)
+            step(2, slice(None), back.sum(axis=0))
 
 
 def masked(at: np.ndarray, turn: int) -> np.ndarray:
@@ -253,34 +249,38 @@ def masked(at: np.ndarray, turn: int) -> np.ndarray:
     return at[turn::ROUNDS]
 
 
-def train(texts: DataFrame, known: Vocabulary, weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
+def _average(sets: pa.Table) -> pa.Table:
+    """The mean of up to ``FAN_IN`` rows of weights, by the words that each was learned from."""
+    rows = sets.sort_by("part").to_pylist()
+    seen = sum(r["seen"] for r in rows)
+    mean = sum(r["seen"] / seen * np.frombuffer(r["weights"], np.float32).astype(np.float64) for r in rows)
+    row = {"part": rows[0]["part"] // FAN_IN, "block": rows[0]["block"], "weights": mean.astype(np.float32).tobytes(), "seen": seen}
+    return pa.Table.from_pylist([row], sets.select(list(row)).schema)
+
+
+def train(numbered: DataFrame, known: Vocabulary, weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
     """One round: every partition learns on its own documents, then the weights are averaged."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, own, seen = Lookup(known), [w.copy() for w in weights], 0
+        own, seen = [w.copy() for w in weights], 0
         squares = [np.full_like(w, 1e-4) for w in own]
-        for batch in slices(batches):
-            tokens, at = _positions(as_bytes(batch.column("text")), numbers, known.size)
+        for batch in slices(batches, "ids"):
+            tokens, at, _ = _padded(batch, known.size)
             hidden = masked(at, turn)
             learn(tokens, hidden, own, squares, known)
             seen += len(hidden)
         if seen:
-            flat = np.concatenate([w.ravel() for w in own])
+            flat, part = np.concatenate([w.ravel() for w in own]), TaskContext.get().partitionId()
             for block, first in enumerate(range(0, len(flat), BLOCK)):
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "weights": [flat[first : first + BLOCK].tobytes()], "seen": [float(seen)]})
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                total = sums.setdefault(row["block"], [0.0, 0.0])
-                total[0] = total[0] + row["seen"] * np.frombuffer(row["weights"], np.float32).astype(np.float64)
-                total[1] += row["seen"]
-        for block, (total, seen) in sums.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "weights": [(total / seen).astype(np.float32).tobytes()]})
-
-    rows = texts.select("text").mapInArrow(run, "block int, weights binary, seen double").repartition("block")
-    blocks = sorted(rows.mapInArrow(average, "block int, weights binary").collect())  # one set of weights
+                row = {"part": part, "block": block, "weights": flat[first : first + BLOCK].tobytes(), "seen": float(seen)}
+                yield pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("block", pa.int32()), ("weights", pa.binary()), ("seen", pa.float64())]))
+
+    schema = "part int, block int, weights binary, seen double"
+    rows, parts = numbered.select("ids").mapInArrow(run, schema), numbered.rdd.getNumPartitions()
+    while parts > 1:
+        rows = rows.groupBy(F.expr(f"part div {FAN_IN}"), "block").applyInArrow(_average, schema)
+        parts = -(-parts // FAN_IN)
+    blocks = sorted(rows.select("block", "weights").collect())  # one set of weights
     if not blocks:
         return weights
     flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in blocks), np.float32)
@@ -288,41 +288,58 @@ def train(texts: DataFrame, known: Vocabulary, weights: list[np.ndarray], turn:
     return [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), weights)]
 
 
-def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_probability`` of every row, by a model trained on all rows."""
-    work_root(docs.sparkSession)
-    texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
-    counts = word_counts(texts).checkpoint()
-    known, others = vocabulary(counts)
-    weights = start_weights(known)
-    for turn in range(ROUNDS):
-        weights = train(texts, known, weights, turn)
-    shares = word_shares(others, [])
+def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, words: int) -> DataFrame:
+    """The word numbers of every text as 32-bit integers, dealt to training groups and stored.
+
+    ``share`` sums the log-shares of words outside the vocabulary, but for those in ``rare``.
+    """
     carried = [(r["word"].encode(), r["share"]) for r in most_counted(shares, COUNTED)]
     counted = [*known.numbers, *(word for word, _ in carried)]
-    share_of = np.array([0.0] * len(known.numbers) + [share for _, share in carried] + [0.0] * SHARED_CLASSES)
-    number_of = np.array([*known.numbers.values(), *(known.other(word) for word, _ in carried), *known.starts[:-1]], np.int32)
+    share_of = np.array([0.0] * len(known.numbers) + [share for _, share in carried] + [0.0] * GROUPS)
+    number_of = np.array([*known.numbers.values(), *(known.starts[group_number(word)] for word, _ in carried), *known.starts[:-1]], np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = Numbers({word: k for k, word in enumerate(counted)})
         for batch in slices(batches):
             texts = [body.split() for body in as_bytes(batch.column("text"))]
-            sizes = np.array(list(map(len, texts)))
+            ends = np.cumsum([0, *map(len, texts)])
             words = [word for text in texts for word in text]
             found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            at = np.arange(len(words)) + 2 * np.repeat(np.arange(1, len(texts) + 1), sizes)  # padding around each text
-            tokens = np.full(len(words) + 2 * len(texts) + 2, known.size, np.int32)
-            tokens[at] = number_of[found]
-            ends = np.r_[0, np.cumsum(sizes)]
-            sums = np.diff(np.r_[0.0, np.cumsum(log_probabilities(tokens, at, weights, known) + share_of[found])][ends])
+            ids, sums = number_of[found], np.diff(np.r_[0.0, np.cumsum(share_of[found])][ends])
             rare = np.flatnonzero(found >= len(counted))
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), pa.array([words[k] for k in rare], pa.binary()).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums), lists], ["doc_id", "n_words", "sum", "rare"])
+            packed = pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array(sums), lists], ["doc_id", "ids", "share", "rare"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(run, f"doc_id {kind}, ids binary, share double, rare array<string>").withColumn("deal", F.xxhash64("doc_id", "ids"))
+    groups = max(1, -(-words // GROUP_WORDS))
+    return rows.repartition(groups, "deal").sortWithinPartitions("deal").drop("deal").checkpoint()
+
+
+def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_probability`` of every row, by a model trained on all rows."""
+    work_root(docs.sparkSession)
+    texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
+    counts = word_counts(texts).checkpoint()
+    known, others = vocabulary(counts)
+    shares = word_shares(others)
+    numbered = number_words(texts, known, shares, counts.agg(F.sum("n")).first()[0] or 0)
+    weights = start_weights(known)
+    for turn in range(ROUNDS):
+        weights = train(numbered, known, weights, turn)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            tokens, at, sizes = _padded(batch, known.size)
+            sums = np.diff(np.r_[0.0, np.cumsum(log_probabilities(tokens, at, weights, known))][np.r_[0, np.cumsum(sizes)]])
+            total = pa.array(sums + batch.column("share").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), total], ["row", "doc_id", "n_words", "sum"])
 
+    numbered = numbered.withColumn("row", F.monotonically_increasing_id())  # repeatable over a checkpoint
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = texts.mapInArrow(run, f"doc_id {kind}, n_words long, sum double, rare array<string>").checkpoint()
-    scored = scored.withColumn("row", F.monotonically_increasing_id())  # repeatable over a checkpoint
-    rare = scored.select("row", F.explode("rare").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("share").alias("more"))
+    scored = numbered.select("row", "doc_id", "ids", "share").mapInArrow(run, f"row long, doc_id {kind}, n_words long, sum double")
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("share").alias("more"))
     total = F.col("sum") + F.coalesce("more", F.lit(0.0))
     rows = scored.join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return rows.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -108,30 +107,35 @@ def test_the_language_model_prefers_the_order_it_learned(spark):
     assert (got[201].n_words, got[201].log_likelihood, got[202].mean_log_probability) == (0, 0.0, None)
 
 
-def test_words_within_a_class_depend_on_their_neighbours():
-    own = {f"f{k}": 1000 for k in range(masked_lm.OWN_CLASSES)}
-    shared = {}
-    for k in range(2000):
-        shared.setdefault(masked_lm.shared_class(b"w%d" % k), []).append(f"w{k}")
-    one, two = next(iter(shared.values()))[:2]
-    known = masked_lm.Vocabulary(own | {one: 500, two: 500}, {0: 7})
-    rng, lookup = random.Random(9), masked_lm.Lookup(known)
-    bodies = [rng.choice((f"f0 f1 {one} f2 f3", f"f4 f5 {two} f6 f7")).encode() for _ in range(4000)]
+def test_words_within_a_group_depend_on_their_neighbours():
+    grouped = {}
+    for k in range(5000):
+        grouped.setdefault(masked_lm.group_number(b"w%d" % k), []).append(f"w{k}")
+    one, two = next(iter(grouped.values()))[:2]
+    known = masked_lm.Vocabulary({f"f{k}": 1000 for k in range(200)} | {one: 500, two: 500}, {0: 7})
+    rng, numbers = random.Random(9), {word.decode(): number for word, number in known.numbers.items()}
+    texts = [rng.choice((f"f0 f1 {one} f2 f3", f"f4 f5 {two} f6 f7")) for _ in range(4000)]
+    tokens = np.array([n for text in texts for n in [known.size] * 2 + [numbers[w] for w in text.split()]] + [known.size] * 2, np.int32)
     weights = masked_lm.start_weights(known)
     squares = [np.full_like(w, 1e-4) for w in weights]
     for _ in range(100):
-        masked_lm.learn(*masked_lm._positions(bodies, lookup, known.size), weights, squares, known)
-    context = np.array([0, 1, 0, 2, 3], np.int32)
-    logs = {}
-    for word in range(known.size):
-        context[2] = word
-        logs[word] = masked_lm.log_probabilities(context, np.array([2]), weights, known)[0]
-    assert np.isclose(np.exp(list(logs.values())).sum(), 1, atol=1e-3)
-    numbers = {word: known.numbers[word.encode()] for word in ("f0", "f1", "f2", "f3", one, two)}
-    context = np.array([numbers["f0"], numbers["f1"], numbers[one], numbers["f2"], numbers["f3"]], np.int32)
-    right = masked_lm.log_probabilities(context, np.array([2]), weights, known)[0]
-    context[2] = numbers[two]
-    assert right > masked_lm.log_probabilities(context, np.array([2]), weights, known)[0] + 1
+        masked_lm.learn(tokens, np.flatnonzero(tokens != known.size), weights, squares, known)
+    context = np.array([numbers[w] for w in ("f0", "f1", one, "f2", "f3")], np.int32)
+    logs = []
+    for context[2] in range(known.size):
+        logs.append(masked_lm.log_probabilities(context, np.array([2]), weights, known)[0])
+    assert np.isclose(np.exp(logs).sum(), 1, atol=1e-3)
+    assert logs[numbers[one]] > logs[numbers[two]] + 1
+
+
+def test_language_model_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "GROUP_WORDS", 3000)
+    monkeypatch.setattr(masked_lm, "FAN_IN", 3)  # so that weights are averaged in several levels
+    rng = random.Random(10)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(rng.randint(0, 300)))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(map(tuple, masked_lm.score(docs.repartition(n)).select("doc_id", "n_words", "log_likelihood").collect())) for n in (1, 7))
+    assert len(one) == 200 and np.allclose(one, many, rtol=1e-6)
 
 
 def test_every_word_is_learned_from_once():
@@ -140,19 +144,19 @@ def test_every_word_is_learned_from_once():
     assert np.array_equal(np.sort(np.concatenate(turns)), at)
 
 
-def test_words_that_share_a_class_have_probabilities_of_their_own(spark, monkeypatch):
+def test_words_that_share_a_group_have_probabilities_of_their_own(spark, monkeypatch):
     rng = random.Random(8)
-    frequent = [f"f{k}" for k in range(masked_lm.OWN_CLASSES)]
+    frequent = [f"f{k}" for k in range(192)]
     rows = [(i, " ".join(frequent + [f"r{int(rng.paretovariate(0.7))}" for _ in range(90)])) for i in range(60)] + [(7, "R1 unique r2"), (7, "R1 unique r2")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    counts = masked_lm.word_counts(docs.selectExpr("doc_id", "lower(text) AS text"))
+    shares = masked_lm.word_shares(masked_lm.word_counts(docs.selectExpr("doc_id", "lower(text) AS text")))
     mass = {}
-    for r in masked_lm.word_shares(counts, frequent).collect():
-        shared = zlib.crc32(r.word.encode()) % masked_lm.SHARED_CLASSES
-        mass[shared] = mass.get(shared, 0) + np.exp(r.share)
+    for r in shares.collect():
+        group = masked_lm.group_number(r.word.encode())
+        mass[group] = mass.get(group, 0) + np.exp(r.share)
     assert np.allclose(list(mass.values()), 1)
+    assert 0 < len(masked_lm.most_counted(shares, 200)) <= 200
     carried = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
-    assert 0 < len(masked_lm.most_counted(masked_lm.word_shares(counts, frequent), 5)) <= 5
     monkeypatch.setattr(masked_lm, "COUNTED", 5)  # most words now meet their counts in the join
     joined = sorted((r.doc_id, r.n_words, r.log_likelihood) for r in masked_lm.score(docs).collect())
     assert len(carried) == len(rows) and np.allclose(carried, joined, rtol=1e-4)
