@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import as_bytes, byte_offsets, keyed_texts, slices
-from starmart.session import work_root
+from starmart.session import new_work_dir
 
 BRANCHES = 32
 GROUPS = BRANCHES**2
@@ -44,11 +44,11 @@ AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
 ROUNDS, SPAN, BATCH, STEP = 2, 1 << 16, 1024, 2048  # positions sorted by group at once, in one step of the tree, in one of the network
 RATE, WORD_RATE = 0.05, 0.2  # words within a group get fewer steps, so longer ones
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 8_000_000
 BLOCK = 1 << 16  # weights in one row when they are averaged
 FAN_IN = 64  # sets of weights averaged by one task
 COUNTED = 50_000
-LEAST, KNOWN = 20, 1 << 16
+LEAST, KNOWN = 20, (1 << 16) - GROUPS - 1  # so that every number takes 16 bits
 
 
 class Vocabulary:
@@ -133,11 +133,11 @@ def _padded(batch: pa.RecordBatch, pad: int) -> tuple[np.ndarray, np.ndarray, np
     """The word numbers of all texts with padding around each, where the words stand, and how many each text has."""
     column = batch.column("ids")
     ends = byte_offsets(column)
-    sizes = np.diff(ends) // 4
+    sizes = np.diff(ends) // 2
     at = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(sizes) + 1), sizes)
     tokens = np.full(len(at) + 2 * len(sizes) + 2, pad, np.int32)
     if len(at):
-        tokens[at] = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.int32)
+        tokens[at] = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint16)
     return tokens, at, sizes
 
 
@@ -289,14 +289,14 @@ def train(numbered: DataFrame, known: Vocabulary, weights: list[np.ndarray], tur
 
 
 def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, words: int) -> DataFrame:
-    """The word numbers of every text as 32-bit integers, dealt to training groups and stored.
+    """The word numbers of every text as 16-bit integers, dealt to training groups and stored.
 
     ``share`` sums the log-shares of words outside the vocabulary, but for those in ``rare``.
     """
     carried = [(r["word"].encode(), r["share"]) for r in most_counted(shares, COUNTED)]
     counted = [*known.numbers, *(word for word, _ in carried)]
     share_of = np.array([0.0] * len(known.numbers) + [share for _, share in carried] + [0.0] * GROUPS)
-    number_of = np.array([*known.numbers.values(), *(known.starts[group_number(word)] for word, _ in carried), *known.starts[:-1]], np.int32)
+    number_of = np.array([*known.numbers.values(), *(known.starts[group_number(word)] for word, _ in carried), *known.starts[:-1]], np.uint16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = Numbers({word: k for k, word in enumerate(counted)})
@@ -319,9 +319,10 @@ def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, words:
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_probability`` of every row, by a model trained on all rows."""
-    work_root(docs.sparkSession)
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "words")
     texts = keyed_texts(docs, doc_id, text).withColumn("text", F.lower("text"))
-    counts = word_counts(texts).checkpoint()
+    word_counts(texts).write.parquet(f"{folder}/counts")  # smaller than a checkpoint
+    counts = spark.read.parquet(f"{folder}/counts")
     known, others = vocabulary(counts)
     shares = word_shares(others)
     numbered = number_words(texts, known, shares, counts.agg(F.sum("n")).first()[0] or 0)
