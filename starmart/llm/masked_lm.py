@@ -288,7 +288,7 @@ def train(numbered: DataFrame, known: Vocabulary, weights: list[np.ndarray], tur
     return [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), weights)]
 
 
-def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, words: int) -> DataFrame:
+def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, groups: int) -> DataFrame:
     """The word numbers of every text as 16-bit integers, dealt to training groups and stored.
 
     ``share`` sums the log-shares of words outside the vocabulary, but for those in ``rare``.
@@ -313,7 +313,6 @@ def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, words:
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     rows = texts.mapInArrow(run, f"doc_id {kind}, ids binary, share double, rare array<string>").withColumn("deal", F.xxhash64("doc_id", "ids"))
-    groups = max(1, -(-words // GROUP_WORDS))
     return rows.repartition(groups, "deal").sortWithinPartitions("deal").drop("deal").checkpoint()
 
 
@@ -325,10 +324,12 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     counts = spark.read.parquet(f"{folder}/counts")
     known, others = vocabulary(counts)
     shares = word_shares(others)
-    numbered = number_words(texts, known, shares, counts.agg(F.sum("n")).first()[0] or 0)
+    groups = max(1, -(-(counts.agg(F.sum("n")).first()[0] or 0) // GROUP_WORDS))
+    numbered = number_words(texts, known, shares, groups)
+    dealt = numbered.coalesce(groups)  # never more sets of weights than groups, whatever partitions the session made
     weights = start_weights(known)
     for turn in range(ROUNDS):
-        weights = train(numbered, known, weights, turn)
+        weights = train(dealt, known, weights, turn)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
