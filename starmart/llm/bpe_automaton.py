@@ -7,9 +7,10 @@ tokenizations. It starts as one state that reads every base symbol. Each merge
 read ``u``. All arcs with one label lead to one state, so the whole automaton is
 a target per label and a bit table of which state may read which label.
 
-A pre-split word is encoded by following arcs from left to right: each prefix
-has exactly one correct tokenization, hence one state. Decoding emits the labels
-of the arcs taken.
+A pre-split word is encoded by its first token and the encoding of the rest, which
+is remembered, as many words end alike: the first token is the one whose state may
+read the rest's own first token. Very long words follow arcs from left to right.
+Decoding emits the labels of the arcs taken.
 
 Texts are cut at ASCII white space, which no token spans, and the encoding of
 every distinct piece is remembered in the task's process up to a fixed number of
@@ -24,8 +25,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +43,8 @@ WORD_END = "</w>"
 MAX_CACHED = 80 << 20  # bytes, about, of remembered pieces and their ids
 _ENTRY = 190  # bytes that an entry takes besides its contents
 # Printable characters that NFC and white-space rules leave alone, and whose letter and number classes are settled.
-_PLAIN = regex.compile("[!-~¡-ɏ]+")
+_PLAIN = re.compile("[!-~¡-ɏ]+")
+_LONG = 64  # symbols of a word whose endings are not remembered
 
 
 class Automaton:
@@ -84,30 +88,52 @@ class Automaton:
         self.arcs = {}
         for token, k in row.items():
             bits = reads[k, :width].tobytes()
-            self.arcs[token] = (vocab[token], leads[k], rows.setdefault(bits, bits))
-        self.reach: dict[str, int] = {}  # length of the longest label by its first three symbols
+            self.arcs[token] = (_pack([vocab[token]]), leads[k], rows.setdefault(bits, bits))
+        self.readers = {packed: bits for packed, _, bits in self.arcs.values()}
+        self.reach: dict[str, int] = {}  # length of the longest label by its first four symbols
         for token in self.arcs:
             label = token.removesuffix(WORD_END)
-            self.reach[label[:3]] = max(self.reach.get(label[:3], 2), len(label))
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word given in the vocabulary's symbols, its last one marked as the word's end."""
+            self.reach[label[:4]] = max(self.reach.get(label[:4], 3), len(label))
+
+    def extend(self, word: str, ids_of: Mapping[str, bytes]) -> bytes:
+        """The packed ids of a word, given those of its endings.
+
+        Without its first token a correct tokenization is that of the rest, and only one first token fits it.
+        """
+        n, arcs = len(word), self.arcs
+        end = self.reach.get(word[:4], 3)
+        if end >= n:
+            arc = arcs.get(word + WORD_END)
+            if arc is not None and arc[2][0] & 1:  # readable where words begin
+                return arc[0]
+            end = n - 1
+        while end:
+            arc = arcs.get(word[:end])
+            if arc is not None and arc[2][0] & 1:
+                rest, state = ids_of[word[end:]], arc[1]
+                if self.readers[rest[:4]][state >> 3] >> (state & 7) & 1:
+                    return arc[0] + rest
+            end -= 1
+        raise ValueError(f"not in the vocabulary's symbols: {word!r}")
+
+    def encode(self, word: str) -> bytes:
+        """The packed ids of a word given in the vocabulary's symbols, its last one marked as the word's end."""
         n, arcs, reach = len(word), self.arcs, self.reach
-        at, state, end = 0, 0, min(n, reach.get(word[:3], 2))
+        at, state, end = 0, 0, min(n, reach.get(word[:4], 3))
         taken, dead = [], set()  # arcs followed; places from which no path leads to the word's end
         while at < n:
             while end > at:
                 arc = arcs.get(word[at:end] if end < n else word[at:] + WORD_END)
                 if arc is not None and arc[2][state >> 3] >> (state & 7) & 1 and (end, arc[1]) not in dead:
                     taken.append((at, state, end, arc[0]))
-                    at, state, end = end, arc[1], min(n, end + reach.get(word[end : end + 3], 2))
+                    at, state, end = end, arc[1], min(n, end + reach.get(word[end : end + 4], 3))
                     break
                 end -= 1
             else:  # the longest arcs led nowhere: step back and try a shorter one
                 dead.add((at, state))
                 at, state, end, _ = taken.pop()
                 end -= 1
-        return [arc[3] for arc in taken]
+        return b"".join(arc[3] for arc in taken)
 
 
 @lru_cache(maxsize=2)
@@ -159,12 +185,17 @@ class Encoder:
         rest = [b for b in range(256) if b not in set(kept)]
         self.symbols = {b: chr(b) for b in kept} | {b: chr(256 + k) for k, b in enumerate(rest)}
         self.labels = automaton.labels | {i: t for t, i in self.special.items()}
-        self.word = Remembered(lambda word: _pack(self.automaton.encode(word)))
+        self.word = Remembered(lambda word: automaton.extend(word, self.word) if len(word) <= _LONG else automaton.encode(word))
         self.piece = Remembered(lambda piece: self.encode(piece.decode()))
 
     def _plain(self, piece: str) -> bytes:
         if _PLAIN.fullmatch(piece):
-            words = self.words.findall(piece.lower())
+            piece = piece.lower()
+            start = piece.rstrip(string.punctuation)
+            if start.isalpha():  # letters are alike to the pattern, so one stands for all
+                words = [start, *self.words.findall("a" + piece[len(start) :])[1:]]
+            else:
+                words = self.words.findall(piece)
             if not piece.isascii():
                 words = ["".join(map(self.symbols.__getitem__, w.encode())) for w in words]
         else:

@@ -25,6 +25,18 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs, texts, odd_ro
     assert {r.doc_id: r.decoded for r in again} == {r.doc_id: r.decoded for r in got}
 
 
+def test_words_take_the_encoding_of_their_remembered_endings():
+    rng = random.Random(2)
+    parts = ["th", "ing", "'s", "er", "re", "tion", "é", "ß", "7", "...", "'", "Ab", "x"]
+    pieces = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000)]  # some beyond the length of remembered endings
+    library, encoder = Tokenizer.from_file(PATH), bpe_automaton.Encoder(*bpe_automaton.compile_tokenizer(PATH))
+    for piece in pieces:
+        ids = library.encode(piece, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.piece[piece.encode()], np.uint32).tolist() == ids
+    one = bpe_automaton.Encoder(*bpe_automaton.compile_tokenizer(PATH))
+    assert one.piece[b"unthinkingly"] and any("unthinkingly".endswith(word) for word in one.word if word != "unthinkingly")
+
+
 def test_remembered_pieces_are_bounded_by_their_size(monkeypatch):
     monkeypatch.setattr(bpe_automaton, "MAX_CACHED", 50_000)
     made = bpe_automaton.Remembered(lambda piece: piece * 4)
