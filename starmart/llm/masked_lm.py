@@ -11,7 +11,7 @@ tree with two levels. The network predicts the way there and then the word withi
 group, each from the context. Words outside the vocabulary are one member of their group,
 and their share of its count does the rest, so every word has a probability of its own.
 The counts of up to ``COUNTED`` such words travel with the model; rarer ones meet theirs
-in a join.
+in a join by 64-bit hash, which takes a third of the room of the words themselves.
 
 Words are numbered once. Documents are then dealt by hash to training groups of about
 ``GROUP_WORDS`` words, in an order set by that hash, so the scores don't depend on how the
@@ -43,6 +43,7 @@ GROUPS = BRANCHES**2
 AROUND = np.array([-2, -1, 1, 2])
 WIDTH, HIDDEN = 16, 32
 ROUNDS, SPAN, BATCH, STEP = 2, 1 << 16, 1024, 2048  # positions sorted by group at once, in one step of the tree, in one of the network
+SCORED = 1 << 18  # positions sorted by group at once when weights stay as they are
 RATE, WORD_RATE = 0.05, 0.2  # words within a group get fewer steps, so longer ones
 GROUP_WORDS = 8_000_000
 BLOCK = 1 << 16  # weights in one row when they are averaged
@@ -144,7 +145,7 @@ def _padded(batch: pa.RecordBatch, pad: int) -> tuple[np.ndarray, np.ndarray, np
 def _hidden(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Context words, their embeddings and the hidden layer."""
     context = tokens[at[:, None] + AROUND]
-    x = weights[0][context].reshape(len(at), -1)
+    x = weights[0].take(context, axis=0).reshape(len(at), -1)
     return context, x, np.tanh(x @ weights[1] + weights[2])
 
 
@@ -152,7 +153,14 @@ def _odds(h: np.ndarray, members: slice, weights: list[np.ndarray]) -> np.ndarra
     """The odds of each member of one choice, within what single precision can hold."""
     scores = h @ weights[3][members].T
     scores += weights[4][members]
-    return np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    np.minimum(scores, 60, out=scores)
+    np.maximum(scores, -60, out=scores)
+    return np.exp(scores, out=scores)
+
+
+def _sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each row; for short rows a product is faster than ``sum``."""
+    return rows @ np.ones(rows.shape[1], rows.dtype)
 
 
 def _choices(words: np.ndarray, known: Vocabulary) -> Iterator[tuple[slice, slice, np.ndarray]]:
@@ -184,8 +192,8 @@ def _by_group(tokens: np.ndarray, span: np.ndarray, weights: list[np.ndarray], k
 def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], known: Vocabulary) -> np.ndarray:
     """The log-probability of the word at each place, given the words around it."""
     logs, every, top = np.empty(len(at)), np.arange(BATCH), slice(0, BRANCHES)
-    for start in range(0, len(at), SPAN):
-        span = at[start : start + SPAN]
+    for start in range(0, len(at), SCORED):
+        span = at[start : start + SCORED]
         order, h = _by_group(tokens, span, weights, known)
         words, found = tokens[span[order]], np.ones(len(span))
         branch = known.group_of[words] // BRANCHES
@@ -193,7 +201,7 @@ def log_probabilities(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarr
         for choices in ((part, top, branch[part]) for part in parts), _choices(words, known):
             for rows, members, taken in choices:
                 odds = _odds(h[rows], members, weights)
-                found[rows] *= odds[every[: len(odds)], taken] / odds.sum(axis=1)
+                found[rows] *= odds[every[: len(odds)], taken] / _sums(odds)
         logs[start + order] = np.log(found)
     return logs
 
@@ -206,8 +214,10 @@ def learn(tokens: np.ndarray, at: np.ndarray, weights: list[np.ndarray], squares
     every = np.arange(max(BATCH, STEP))
 
     def step(k: int, where: slice | np.ndarray, g: np.ndarray, rate: float = RATE) -> None:
-        squares[k][where] += g * g
-        g /= np.sqrt(squares[k][where])
+        seen = squares[k][where]
+        seen += g * g
+        squares[k][where] = seen
+        g /= np.sqrt(seen)
         g *= rate
         weights[k][where] -= g
 
@@ -291,7 +301,7 @@ def train(numbered: DataFrame, known: Vocabulary, weights: list[np.ndarray], tur
 def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, groups: int) -> DataFrame:
     """The word numbers of every text as 16-bit integers, dealt to training groups and stored.
 
-    ``share`` sums the log-shares of words outside the vocabulary, but for those in ``rare``.
+    ``share`` sums the log-shares of words outside the vocabulary, but for those whose hashes are in ``rare``.
     """
     carried = [(r["word"].encode(), r["share"]) for r in most_counted(shares, COUNTED)]
     counted = [*known.numbers, *(word for word, _ in carried)]
@@ -312,7 +322,8 @@ def number_words(texts: DataFrame, known: Vocabulary, shares: DataFrame, groups:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array(sums), lists], ["doc_id", "ids", "share", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInArrow(run, f"doc_id {kind}, ids binary, share double, rare array<string>").withColumn("deal", F.xxhash64("doc_id", "ids"))
+    rows = texts.mapInArrow(run, f"doc_id {kind}, ids binary, share double, rare array<string>")
+    rows = rows.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word))).withColumn("deal", F.xxhash64("doc_id", "ids"))
     return rows.repartition(groups, "deal").sortWithinPartitions("deal").drop("deal").checkpoint()
 
 
@@ -341,7 +352,8 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     numbered = numbered.withColumn("row", F.monotonically_increasing_id())  # repeatable over a checkpoint
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = numbered.select("row", "doc_id", "ids", "share").mapInArrow(run, f"row long, doc_id {kind}, n_words long, sum double")
-    rare = numbered.select("row", F.explode("rare").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("share").alias("more"))
+    hashed = shares.groupBy(F.xxhash64("word").alias("word")).agg(F.max("share").alias("share"))  # one row, should two words ever share a hash
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(hashed, "word").groupBy("row").agg(F.sum("share").alias("more"))
     total = F.col("sum") + F.coalesce("more", F.lit(0.0))
     rows = scored.join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return rows.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -174,6 +174,14 @@ def test_words_that_share_a_group_have_probabilities_of_their_own(spark, monkeyp
     assert len(carried) == len(rows) and np.allclose(carried, joined, rtol=1e-4)
 
 
+def test_rare_words_are_stored_as_hashes(spark):
+    texts = spark.createDataFrame([(1, "one two two"), (2, "")], "doc_id long, text string")
+    known, others = masked_lm.vocabulary(masked_lm.word_counts(texts))
+    shares = masked_lm.word_shares(others)
+    rows = masked_lm.number_words(texts, known, shares.where("false"), 1).selectExpr("doc_id", "rare", "array(xxhash64('one'), xxhash64('two'), xxhash64('two')) AS hashes")
+    assert {r.doc_id: r.rare for r in rows.collect()} == {1: rows.first().hashes, 2: []}
+
+
 def test_empty_tables(nothing):
     assert packing.pack(packing.cut(nothing, PATH)).count() == 0
     assert bpe_automaton.encode(nothing, PATH).count() == 0
